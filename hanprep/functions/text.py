@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 # Every code point for which Python's str.isspace() is true (29 characters).
 WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
-_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in WHITESPACE) + "]"
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in WHITESPACE) + "]"
 _UPPER_LATIN = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER_LATIN = "abcdefghijklmnopqrstuvwxyz"
 
@@ -38,7 +38,13 @@ def is_blank(c: Column | str) -> Column:
 
 def collapse_whitespace(c: Column | str) -> Column:
     """Replace every run of Unicode white space by one ASCII space."""
-    return F.regexp_replace(_col(c), _WS_CLASS + "+", " ")
+    return F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " ")
+
+
+def first_token(c: Column | str) -> Column:
+    """The first white-space-separated token of the stripped value ('' if none)."""
+    parts = F.split(strip_text(c), WHITESPACE_CLASS + "+")
+    return F.coalesce(F.element_at(parts, 1), F.lit(""))
 
 
 def preview(c: Column | str, n: int) -> Column:
