@@ -65,8 +65,8 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str],
     ranged = materialize(ranged)
     stats = (ranged.groupBy("_pid", *group_cols)
              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_pid")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (ranged.join(offsets.drop("_n"), ["_pid", *group_cols])
             .withColumn(seq_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1)

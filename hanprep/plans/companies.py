@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from hanprep.functions.text import first_token, join_nonblank, strip_text
 from hanprep.operators.extract import Field, extract_cards as extract_page_cards, extract_fields
-from hanprep.session import scratch_path
+from hanprep.session import materialize, scratch_path
+from hanprep.sources.files import write_csv
 from hanprep.sources.keyed import write_keyed_table
 from hanprep.sources.tables import LISTING_PAGES, PROFILE_PAGES, SAVED_LINKS, read_table
 
@@ -389,3 +390,28 @@ def company_details(spark: SparkSession, base_dir: str) -> DataFrame:
     links = read_table(spark, base_dir, SAVED_LINKS)
     good, _ = link_profiles(links, _profiles(spark, base_dir))
     return good
+
+
+# ---------------------------------------------------------------- sinks
+
+
+def write_link_list(links: DataFrame, path: str) -> None:
+    """The link list as BOM-prefixed CSV with headers 기업명, 링크, in crawl,
+    page and card order (range-partitioned, so part files follow that order)."""
+    ordered = links.orderBy("crawl_id", "page_seq", "card_no").select("name", "url")
+    write_csv(ordered, path, LINK_HEADERS)
+
+
+def write_profiles(profiles: DataFrame, rejected: DataFrame, path: str, rejected_path: str) -> None:
+    """Profiles as BOM-prefixed CSV with the 13 Korean headers (no link column),
+    and the rejected links with their reason."""
+    write_csv(profiles.orderBy("list_id", "line_no").select("name", *PROFILE_COLUMNS),
+              path, PROFILE_HEADERS)
+    write_csv(rejected.orderBy("list_id", "line_no"), rejected_path)
+
+
+def write_validated_pages(pages: DataFrame, usable_path: str, quarantine_path: str) -> None:
+    """Usable profile pages and quarantined ones (with the reason), separately."""
+    checked = materialize(pages.join(validate_pages(pages), "page_id"))
+    checked.filter("usable").drop("usable", "reason").write.parquet(usable_path)
+    checked.filter(~F.col("usable")).drop("usable", "html").write.parquet(quarantine_path)

@@ -359,3 +359,97 @@ FROM c b JOIN c a
   ON a.run_id = b.run_id AND a.qid = b.qid AND a.level IS NOT DISTINCT FROM b.level
  AND a.sample_idx = b.sample_idx AND a.round = b.round AND a.stage = b.stage
  AND a.attempt = b.attempt - 1"""
+
+
+# ---------------------------------------------------------------- compaction
+
+CALL_COLUMNS = ["call_id", "run_id", "job", "qid", "level", "sample_idx", "round", "stage",
+                "attempt", "requested_at", "logged_at", "status", "reply", "temperature",
+                "max_tokens", "latency_ms"]
+
+
+def compact_calls(calls: DataFrame, path: str, files_per_day: int = 4) -> None:
+    """Write the log once per ``call_id``, partitioned by request day.
+
+    Rows are hash-partitioned on (day, a hash bucket of the call id), which
+    both spreads a busy day over ``files_per_day`` tasks and clusters every
+    copy of a call together, so removing copies needs no second shuffle.
+    Dynamic partition overwrite makes a re-run replace exactly the days it
+    writes.
+    """
+    n = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("call_id"), F.lit(files_per_day))
+    unique = (calls.select(*CALL_COLUMNS)
+              .withColumn("day", F.to_date("requested_at"))
+              .withColumn("_bucket", bucket)
+              .repartition(n, "day", "_bucket")
+              .dropDuplicates(["day", "_bucket", "call_id"])
+              .drop("_bucket"))
+    (unique.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+
+
+def call_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The call log without repeated deliveries, written by day and read back."""
+    from hanprep.session import scratch_path
+    path = scratch_path(spark, "call-log")
+    compact_calls(_calls(spark, base_dir), path)
+    return spark.read.parquet(path).select(*CALL_COLUMNS, "day")
+
+
+# ---------------------------------------------------------------- near duplicates
+
+MINHASH_BANDS = 16
+MINHASH_ROWS = 4
+
+
+def near_duplicates(calls: DataFrame, threshold: float = 0.8, bands: int = MINHASH_BANDS,
+                    rows: int = MINHASH_ROWS) -> DataFrame:
+    """Pairs of distinct successful answers to one question with token Jaccard
+    at or above ``threshold``.
+
+    Candidates come from MinHash banding: two texts meet when all ``rows``
+    signatures of one of ``bands`` bands agree, which happens for a pair at
+    Jaccard 0.8 with probability 1 - (1 - 0.8^4)^16 > 0.999.  Every candidate
+    is then checked exactly, so no pair below the threshold is returned.
+    Only texts sharing a band bucket are paired, never all texts of a question.
+    """
+    from hanprep.functions.text import WHITESPACE_CLASS
+    texts = (resolve_requests(calls)
+             .filter((F.col("stage") == "answer") & F.col("ok"))
+             .select("qid", "text").distinct())
+    tokens = F.array_distinct(F.filter(F.split("text", WHITESPACE_CLASS + "+"),
+                                       lambda t: t != F.lit("")))
+    items = texts.withColumn("tokens", tokens)
+    signature = [F.array_min(F.transform("tokens", lambda t, s=seed: F.xxhash64(t, F.lit(s))))
+                 for seed in range(bands * rows)]
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"),
+                 F.xxhash64(*signature[b * rows:(b + 1) * rows]).alias("bucket"))
+        for b in range(bands)])
+    buckets = items.select("qid", "text", F.explode(band_keys).alias("k")).select(
+        "qid", "text", "k.band", "k.bucket")
+    left = buckets.alias("a")
+    right = buckets.alias("b")
+    candidates = (left.join(right, (F.col("a.qid") == F.col("b.qid"))
+                            & (F.col("a.band") == F.col("b.band"))
+                            & (F.col("a.bucket") == F.col("b.bucket"))
+                            & (F.col("a.text") < F.col("b.text")))
+                  .select(F.col("a.qid").alias("qid"), F.col("a.text").alias("text_a"),
+                          F.col("b.text").alias("text_b"))
+                  .distinct())
+    tok = items.select("qid", "text", "tokens")
+    scored = (candidates
+              .join(tok.withColumnRenamed("text", "text_a").withColumnRenamed("tokens", "ta"),
+                    ["qid", "text_a"])
+              .join(tok.withColumnRenamed("text", "text_b").withColumnRenamed("tokens", "tb"),
+                    ["qid", "text_b"])
+              .withColumn("jaccard", F.size(F.array_intersect("ta", "tb"))
+                          / F.size(F.array_union("ta", "tb"))))
+    return (scored.filter(F.col("jaccard") >= threshold)
+            .select("qid", "text_a", "text_b", "jaccard"))
+
+
+def near_duplicate_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-identical successful answers to the same question."""
+    return near_duplicates(_calls(spark, base_dir))

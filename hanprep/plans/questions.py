@@ -18,6 +18,8 @@ from hanprep.functions.text import is_blank, normalize_question, question_key
 from hanprep.operators.calllog import request_outcomes
 from hanprep.operators.generation import GenerationSettings, HashBackend, generate
 from hanprep.session import materialize, scratch_path
+from hanprep.operators.ordering import number_rows
+from hanprep.sources.files import csv_header, read_csv_strings
 from hanprep.sources.keyed import write_keyed_table
 from hanprep.sources.tables import GENERATION_CALLS, QUESTION_BANK, read_table
 
@@ -318,3 +320,28 @@ def generate_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feedback for each successful logged answer, with the test backend."""
     calls = read_table(spark, base_dir, GENERATION_CALLS)
     return answer_feedback(calls, _bank(spark, base_dir), HashBackend())
+
+
+# ---------------------------------------------------------------- question files
+
+
+def load_question_file(spark: SparkSession, path: str, column: str = "문제") -> DataFrame:
+    """Read a question CSV by its ``column``, one row per data line in file order.
+
+    The cell is kept exactly (white space, braces, ``%s`` and repeats); an
+    empty cell is null.  ``valid`` is false for null or blank questions.  A
+    missing file or a header without ``column`` fails the job.
+    """
+    header = csv_header(spark, path)
+    if column not in header:
+        raise ValueError(f"question file {path} has no {column!r} column")
+    rows = read_csv_strings(spark, path, header, with_position=True)
+    numbered = number_rows(rows, [], ["_file", "_pos"], seq_col="line_no")
+    return numbered.select(F.col("line_no").cast("long"), F.col(column).alias("question"),
+                           (F.col(column).isNotNull() & ~F.coalesce(is_blank(column), F.lit(False)))
+                           .alias("valid"))
+
+
+def invalid_question_count(loaded: DataFrame) -> int:
+    """The number of unusable questions in a loaded file, for the load report."""
+    return loaded.filter(~F.col("valid")).count()
