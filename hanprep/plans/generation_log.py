@@ -421,8 +421,10 @@ def near_duplicates(calls: DataFrame, threshold: float = 0.8, bands: int = MINHA
     tokens = F.array_distinct(F.filter(F.split("text", WHITESPACE_CLASS + "+"),
                                        lambda t: t != F.lit("")))
     items = texts.withColumn("tokens", tokens)
-    signature = [F.array_min(F.transform("tokens", lambda t, s=seed: F.xxhash64(t, F.lit(s))))
-                 for seed in range(bands * rows)]
+    def min_hash(seed: int) -> F.Column:
+        return F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(seed))))
+
+    signature = [min_hash(seed) for seed in range(bands * rows)]
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*signature[b * rows:(b + 1) * rows]).alias("bucket"))
@@ -453,3 +455,10 @@ def near_duplicates(calls: DataFrame, threshold: float = 0.8, bands: int = MINHA
 def near_duplicate_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-identical successful answers to the same question."""
     return near_duplicates(_calls(spark, base_dir))
+
+HOURLY_CALLS_SQL = """
+SELECT date_trunc('hour', requested_at) AS hour, status, count(*) AS calls
+FROM (SELECT DISTINCT call_id, requested_at, status FROM generation_calls) GROUP BY ALL"""
+
+COMPACTION_SQL = """
+SELECT DISTINCT *, CAST(requested_at AS DATE) AS day FROM generation_calls"""

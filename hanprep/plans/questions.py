@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hanprep.functions.prompts import render_prompt
-from hanprep.functions.text import is_blank, normalize_question, question_key
+from hanprep.functions.text import WHITESPACE_CLASS, is_blank, normalize_question, question_key
 from hanprep.operators.calllog import request_outcomes
 from hanprep.operators.generation import GenerationSettings, HashBackend, generate
 from hanprep.session import materialize, scratch_path
 from hanprep.operators.ordering import number_rows
+from hanprep.plans.generation_log import REQUESTS_CTE, WHITESPACE_SQL
 from hanprep.sources.files import csv_header, read_csv_strings
 from hanprep.sources.keyed import write_keyed_table
 from hanprep.sources.tables import GENERATION_CALLS, QUESTION_BANK, read_table
@@ -329,7 +330,7 @@ def load_question_file(spark: SparkSession, path: str, column: str = "문제") -
     """Read a question CSV by its ``column``, one row per data line in file order.
 
     The cell is kept exactly (white space, braces, ``%s`` and repeats); an
-    empty cell is null.  ``valid`` is false for null or blank questions.  A
+    empty cell, quoted or not, is null, as spreadsheet readers treat it.  ``valid`` is false for null or blank questions.  A
     missing file or a header without ``column`` fails the job.
     """
     header = csv_header(spark, path)
@@ -337,11 +338,98 @@ def load_question_file(spark: SparkSession, path: str, column: str = "문제") -
         raise ValueError(f"question file {path} has no {column!r} column")
     rows = read_csv_strings(spark, path, header, with_position=True)
     numbered = number_rows(rows, [], ["_file", "_pos"], seq_col="line_no")
-    return numbered.select(F.col("line_no").cast("long"), F.col(column).alias("question"),
-                           (F.col(column).isNotNull() & ~F.coalesce(is_blank(column), F.lit(False)))
+    cell = F.when(F.col(column) != "", F.col(column))
+    return numbered.select(F.col("line_no").cast("long"), cell.alias("question"),
+                           (cell.isNotNull() & ~F.coalesce(is_blank(cell), F.lit(False)))
                            .alias("valid"))
 
 
 def invalid_question_count(loaded: DataFrame) -> int:
     """The number of unusable questions in a loaded file, for the load report."""
     return loaded.filter(~F.col("valid")).count()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own names.
+
+_WS = WHITESPACE_SQL
+_NORM = (f"regexp_replace(trim(nfc_normalize(question), {_WS}), '{WHITESPACE_CLASS}+', ' ', 'g')")
+_KEY = f"translate({_NORM}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _stub(prompt_sql: str, sample_sql: str = "0", attempt_sql: str = "0") -> str:
+    h = f"md5({prompt_sql} || '|' || {sample_sql} || '|' || {attempt_sql})"
+    return f"(CASE WHEN left({h}, 1) IN ('0', '1') THEN '' ELSE 'gen:' || {h} END)"
+
+
+QUARANTINE_SQL = f"""
+SELECT qid, CASE WHEN question IS NULL THEN 'null' ELSE 'blank' END AS reason
+FROM question_bank WHERE question IS NULL OR trim(question, {_WS}) = ''"""
+
+DUPLICATES_SQL = f"""
+WITH k AS (SELECT qid, {_KEY} AS norm_key FROM question_bank WHERE question IS NOT NULL),
+g AS (SELECT norm_key, min(qid) AS first_qid, count(*) AS copies FROM k
+      WHERE norm_key <> '' GROUP BY norm_key HAVING count(*) > 1)
+SELECT k.qid, g.first_qid, g.copies FROM k JOIN g USING (norm_key)"""
+
+CANONICAL_BANK_SQL = f"""
+WITH k AS (SELECT *, {_KEY} AS norm_key FROM question_bank WHERE question IS NOT NULL)
+SELECT norm_key, min(qid) AS qid, arg_min(question, qid) AS question,
+       arg_min(category, qid) FILTER (WHERE category IS NOT NULL) AS category,
+       min(added_at) AS first_added
+FROM k WHERE norm_key <> '' GROUP BY norm_key"""
+
+EXPAND_LEVELS_SQL = """
+SELECT qid, level, [0.3, 0.5, 0.7, 0.9][level] AS temperature, question
+FROM question_bank CROSS JOIN (VALUES (1), (2), (3), (4)) l(level) WHERE question IS NOT NULL"""
+
+REPEAT_SLOTS_SQL = """
+SELECT qid, sample_idx::INT AS sample_idx, question
+FROM question_bank CROSS JOIN range(5) r(sample_idx) WHERE question IS NOT NULL"""
+
+RENDER_PROMPT_SQL = """
+SELECT qid, level, 'L' || level || ' Q: ' || question AS prompt
+FROM question_bank CROSS JOIN (VALUES (1), (2), (3), (4)) l(level) WHERE question IS NOT NULL"""
+
+GENERATE_SQL = f"""
+WITH g AS (SELECT qid, {_stub("'Q: ' || question")} AS text FROM question_bank
+           WHERE question IS NOT NULL)
+SELECT qid, text, CASE WHEN text <> '' THEN 'ok' ELSE 'empty' END AS status, 1 AS calls FROM g"""
+
+GENERATE_ANSWERS_SQL = f"""
+WITH g AS (SELECT qid, sample_idx::INT AS sample_idx,
+                  {_stub("'Q: ' || question", "sample_idx")} AS answer
+           FROM question_bank CROSS JOIN range(5) r(sample_idx) WHERE question IS NOT NULL)
+SELECT qid, sample_idx, answer, answer <> '' AS ok FROM g"""
+
+LEVEL_ANSWERS_SQL = f"""
+SELECT qid, level, [0.3, 0.5, 0.7, 0.9][level] AS temperature,
+       {_stub("'L' || level || ' Q: ' || question")} AS answer
+FROM question_bank CROSS JOIN (VALUES (1), (2), (3), (4)) l(level) WHERE question IS NOT NULL"""
+
+LEVELLED_STUB_SQL = f"""
+WITH a AS (SELECT qid, level, question, {_stub("'L' || level || ' Q: ' || question")} AS answer
+           FROM question_bank CROSS JOIN (VALUES (1), (2), (3), (4)) l(level)
+           WHERE question IS NOT NULL),
+f AS (SELECT *, {_stub("'Q: ' || question || chr(10) || 'A: ' || answer")} AS feedback
+      FROM a WHERE answer <> '')
+SELECT qid, level, question, answer, feedback FROM f WHERE feedback <> ''"""
+
+FILL_QUOTA_SQL = f"""
+WITH a AS (SELECT qid, s::INT AS sample_idx, r::INT AS round, question,
+                  {_stub("'Q: ' || question", "s", "r")} AS answer
+           FROM question_bank CROSS JOIN range(5) t(s) CROSS JOIN range(6) u(r)
+           WHERE question IS NOT NULL),
+f AS (SELECT *, {_stub("'Q: ' || question || chr(10) || 'A: ' || answer", "sample_idx", "round")}
+             AS feedback FROM a WHERE answer <> ''),
+ok AS (SELECT * FROM f WHERE feedback <> '')
+SELECT qid, sample_idx, round, answer, feedback FROM ok
+QUALIFY round = min(round) OVER (PARTITION BY qid, sample_idx)"""
+
+GENERATE_FEEDBACK_SQL = f"""WITH {REQUESTS_CTE},
+a AS (SELECT r.run_id, r.qid, r.level, r.sample_idx, r.round, q.question, r.text AS answer
+      FROM req r JOIN question_bank q USING (qid)
+      WHERE r.stage = 'answer' AND r.ok AND q.question IS NOT NULL)
+SELECT run_id, qid, level, sample_idx, round,
+       {_stub("'Q: ' || question || chr(10) || 'A: ' || answer")} AS feedback
+FROM a"""
