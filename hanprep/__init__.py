@@ -13,4 +13,12 @@ runs only inside Arrow-batched stages for HTML parsing, model calls and JSON
 framing.
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package used inside Python stages are shipped to the
+# executors by value, so executors need pandas and pyarrow but not this package.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -57,12 +57,16 @@ def lower_latin(c: Column | str) -> Column:
     return F.translate(_col(c), _UPPER_LATIN, _LOWER_LATIN)
 
 
-@pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC composition (Spark has no built-in normaliser)."""
+def _nfc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
 
 
+# Unicode NFC composition (Spark has no built-in normaliser).  Declared
+# non-deterministic only so that the optimizer never copies the Python call
+# into a pushed-down filter, which would run it twice per row.
+nfc = pandas_udf(_nfc, StringType()).asNondeterministic()
+
+
 def normalize_question(c: Column | str) -> Column:
     """NFC, stripped, inner white-space runs collapsed to one space.
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from hanprep.operators.html import Element, parse_html, select, select_one
+from hanprep.session import spread
 
 TAKES = ("text", "attr", "texts", "all_text", "exists")
 
@@ -126,7 +127,7 @@ def extract_fields(pages: DataFrame, fields: Sequence[Field], keep: Sequence[str
                 out[f.name] = values[f.name]
             yield out
 
-    return pages.select(*needed).mapInPandas(run, schema)
+    return spread(pages.select(*needed)).mapInPandas(run, schema)
 
 
 CARD_TYPE = ArrayType(StructType([StructField("name", StringType(), True),
@@ -171,4 +172,4 @@ def extract_cards(pages: DataFrame, card_selector: str, anchor_selector: str,
             out["has_next"] = next_col
             yield out
 
-    return pages.select(*needed).mapInPandas(run, schema)
+    return spread(pages.select(*needed)).mapInPandas(run, schema)

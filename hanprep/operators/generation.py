@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from hanprep.session import materialize
+from hanprep.session import materialize, spread
 
 
 class RateLimitError(Exception):
@@ -136,8 +136,7 @@ def generate(df: DataFrame, prompt: str | Column, backend, *,
                 .withColumn("_sample", _lit_or_col(sample_idx, "int"))
                 .withColumn("_attempt", _lit_or_col(attempt, "int"))
                 .withColumn("_temperature", _lit_or_col(temperature, "double")))
-    if partitions:
-        staged = staged.repartition(partitions)
+    staged = spread(staged, partitions)
     base_fields = [f for f in staged.schema.fields]
     schema = StructType(base_fields + [StructField(text_col, StringType(), True),
                                        StructField(status_col, StringType(), True),

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
@@ -273,9 +272,18 @@ def _parse_compound(text: str) -> _Compound:
     return _Compound(tag, ident, tuple(classes), nth)
 
 
-@lru_cache(maxsize=256)
+_COMPILED: dict[str, tuple[tuple[str, _Compound], ...]] = {}
+
+
 def compile_selector(selector: str) -> tuple[tuple[str, _Compound], ...]:
-    """Parse a selector into (combinator, compound) steps, left to right."""
+    """Parse a selector into (combinator, compound) steps, left to right (cached)."""
+    steps = _COMPILED.get(selector)
+    if steps is None:
+        steps = _COMPILED[selector] = _compile(selector)
+    return steps
+
+
+def _compile(selector: str) -> tuple[tuple[str, _Compound], ...]:
     steps: list[tuple[str, _Compound]] = []
     pos = 0
     text = selector.strip()

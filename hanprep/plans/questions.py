@@ -91,7 +91,12 @@ def question_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantined.select("qid", "reason")
 
 
-def distinct_estimate(bank: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_estimate(bank: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Rows and estimated distinct normalised questions per category.
+
+    HyperLogLog++ at ``rsd`` 0.01 uses 2^14 registers, a standard error of
+    0.81%, so 95% of estimates fall within 1.6% of the exact count.
+    """
     norm = normalize_question("question")
     kept = bank.select("category", norm.alias("norm")).filter(
         F.col("norm").isNotNull() & (F.col("norm") != ""))

@@ -69,3 +69,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``minimum`` partitions (default: the
+    cluster's parallelism) when it has fewer.
+
+    Used before CPU-heavy Python stages (HTML parsing, model calls): a table
+    stored as a few large row groups would otherwise run them in a few tasks.
+    Inputs that already have enough partitions are left unshuffled.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
