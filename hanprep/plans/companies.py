@@ -142,9 +142,15 @@ def link_list(cards: DataFrame, keep_repeat: bool = True) -> DataFrame:
         F.col("card.name").alias("name"), F.col("card.url").alias("url"))
 
 
-def company_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each crawl's company names and links, up to the page where it stopped."""
-    return link_list(listing_cards(_listing(spark, base_dir)))
+def company_links(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Each crawl's company names and links, up to the page where it stopped.
+
+    Writes the link-list CSV under ``output`` (default: a new folder in the
+    shared checkpoint folder) and returns the stored rows.
+    """
+    links = materialize(link_list(listing_cards(_listing(spark, base_dir))))
+    write_link_list(links, output or scratch_path(spark, "company-links"))
+    return links
 
 
 def crawl_stats(cards: DataFrame) -> DataFrame:
@@ -251,9 +257,17 @@ def validate_pages(pages: DataFrame) -> DataFrame:
             .select("page_id", reason.isNull().alias("usable"), reason.alias("reason")))
 
 
-def profile_page_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether each profile page is usable for extraction, and why not."""
-    return validate_pages(_profiles(spark, base_dir))
+def profile_page_validation(spark: SparkSession, base_dir: str, output: str | None = None
+                            ) -> DataFrame:
+    """Whether each profile page is usable for extraction, and why not.
+
+    Usable and quarantined pages are written to separate tables under
+    ``output`` (default: a new folder in the shared checkpoint folder).
+    """
+    root = output or scratch_path(spark, "page-validation")
+    checked = write_validated_pages(_profiles(spark, base_dir), f"{root}/usable",
+                                    f"{root}/quarantined")
+    return checked.select("page_id", "usable", "reason")
 
 
 def current_profiles(pages: DataFrame, names=SUMMARY_FIELDS) -> DataFrame:
@@ -385,10 +399,17 @@ def link_profiles(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFr
     return good, rejected
 
 
-def company_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The thirteen-field company profile of every saved link with a current page."""
+def company_details(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The thirteen-field company profile of every saved link with a current page.
+
+    Writes the profiles CSV and the rejected links under ``output`` (default:
+    a new folder in the shared checkpoint folder) and returns the profiles.
+    """
     links = read_table(spark, base_dir, SAVED_LINKS)
-    good, _ = link_profiles(links, _profiles(spark, base_dir))
+    good, rejected = link_profiles(links, _profiles(spark, base_dir))
+    good, rejected = materialize(good), materialize(rejected)
+    root = output or scratch_path(spark, "company-details")
+    write_profiles(good, rejected, f"{root}/profiles", f"{root}/rejected")
     return good
 
 
@@ -410,8 +431,11 @@ def write_profiles(profiles: DataFrame, rejected: DataFrame, path: str, rejected
     write_csv(rejected.orderBy("list_id", "line_no"), rejected_path)
 
 
-def write_validated_pages(pages: DataFrame, usable_path: str, quarantine_path: str) -> None:
-    """Usable profile pages and quarantined ones (with the reason), separately."""
+def write_validated_pages(pages: DataFrame, usable_path: str, quarantine_path: str
+                          ) -> DataFrame:
+    """Write usable profile pages and quarantined ones (with the reason)
+    separately; returns the stored pages with ``usable`` and ``reason``."""
     checked = materialize(pages.join(validate_pages(pages), "page_id"))
     checked.filter("usable").drop("usable", "reason").write.parquet(usable_path)
     checked.filter(~F.col("usable")).drop("usable", "html").write.parquet(quarantine_path)
+    return checked

@@ -8,6 +8,7 @@ output can be checked exactly; a production run passes a real backend and
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,16 +80,26 @@ def split_questions(bank: DataFrame) -> tuple[DataFrame, DataFrame]:
             marked.filter(F.col("reason").isNotNull()))
 
 
-def write_question_split(bank: DataFrame, passing_path: str, quarantine_path: str) -> None:
+def write_question_split(bank: DataFrame, passing_path: str, quarantine_path: str
+                         ) -> DataFrame:
+    """Write passing and quarantined rows to separate tables; returns the
+    stored rows with their reason (null when passing)."""
     marked = materialize(quarantine_reasons(bank))
     marked.filter(F.col("reason").isNull()).drop("reason").write.parquet(passing_path)
     marked.filter(F.col("reason").isNotNull()).write.parquet(quarantine_path)
+    return marked
 
 
-def question_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Question lines that cannot be used, with the reason (null or blank)."""
-    _, quarantined = split_questions(_bank(spark, base_dir))
-    return quarantined.select("qid", "reason")
+def question_quarantine(spark: SparkSession, base_dir: str, output: str | None = None
+                        ) -> DataFrame:
+    """Question lines that cannot be used, with the reason (null or blank).
+
+    Passing and quarantined rows are written to separate tables under
+    ``output`` (default: a new folder in the shared checkpoint folder).
+    """
+    root = output or scratch_path(spark, "question-split")
+    marked = write_question_split(_bank(spark, base_dir), f"{root}/passing", f"{root}/quarantined")
+    return marked.filter(F.col("reason").isNotNull()).select("qid", "reason")
 
 
 def distinct_estimate(bank: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -350,8 +361,10 @@ def load_question_file(spark: SparkSession, path: str, column: str = "문제") -
 
 
 def invalid_question_count(loaded: DataFrame) -> int:
-    """The number of unusable questions in a loaded file, for the load report."""
-    return loaded.filter(~F.col("valid")).count()
+    """The number of unusable questions in a loaded file, logged as the load report."""
+    invalid = loaded.filter(~F.col("valid")).count()
+    logging.getLogger(__name__).info("question file: %d invalid questions", invalid)
+    return invalid
 
 
 # ---------------------------------------------------------------- reference SQL

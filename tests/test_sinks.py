@@ -56,3 +56,61 @@ def test_batch_files(spark, tmp_path, n, files):
                               encoding="utf-8"))
         assert len(last) == n - 200 * (files - 1)
         assert list(last[0]) == ["질문", "사용자 답변", "피드백", "답변 수준"]
+
+
+def _json_files(root):
+    out = {}
+    for d, _, names in os.walk(root):
+        for n in names:
+            if n.endswith(".json") or (n.startswith("part-") and n.endswith(".txt")):
+                with open(os.path.join(d, n), encoding="utf-8") as f:
+                    text = f.read()
+                if text.strip():
+                    out[os.path.relpath(os.path.join(d, n), root)] = json.loads(text)
+    return out
+
+
+def test_instruction_dataset_writes_one_ordered_array(spark, sf001, tmp_path):
+    out = str(tmp_path / "instr")
+    rows = datasets.instruction_dataset(spark, sf001, output=out)
+    arrays = list(_json_files(out).values())
+    assert len(arrays) == 1 and len(arrays[0]) == rows.count()
+    want = [r.input for r in rows.orderBy("run_id", "qid", "sample_idx").collect()]
+    assert [rec["input"] for rec in arrays[0]] == want
+    assert list(arrays[0][0]) == ["instruction", "input", "output"]
+
+
+def test_feedback_dataset_writes_an_array_per_run(spark, sf001, tmp_path):
+    out = str(tmp_path / "fb")
+    rows = datasets.feedback_dataset(spark, sf001, output=out)
+    files = _json_files(out)
+    assert len(files) == rows.select("run_id").distinct().count()
+    assert sum(len(v) for v in files.values()) == rows.count()
+    assert all(list(rec) == ["질문", "사용자 답변", "피드백"] for v in files.values() for rec in v)
+
+
+def test_company_links_csv(spark, sf001, tmp_path):
+    from hanprep.plans import companies
+    out = str(tmp_path / "links")
+    links = companies.company_links(spark, sf001, output=out)
+    back = read_csv_strings(spark, out, ["name", "url"], with_position=True)
+    got = [(r.name, r.url) for r in back.orderBy("_file", "_pos").collect()]
+    want = [(r.name, r.url) for r in links.orderBy("crawl_id", "page_seq", "card_no").collect()]
+    assert got == want
+    first = sorted(f for f in os.listdir(out) if f.endswith(".csv"))[0]
+    with open(os.path.join(out, first), encoding="utf-8") as f:
+        assert f.readline() == BOM + "기업명,링크\n"
+
+
+def test_company_details_csv_and_rejects(spark, sf001, tmp_path):
+    from hanprep.plans import companies
+    out = str(tmp_path / "details")
+    good = companies.company_details(spark, sf001, output=out)
+    profiles = read_csv_strings(spark, f"{out}/profiles", ["name", *companies.PROFILE_COLUMNS])
+    assert profiles.count() == good.count()
+    rejected = spark.read.option("header", True).csv(f"{out}/rejected")
+    assert set(r.reason for r in rejected.collect()) <= {"null_url", "no_page", "failed_page"}
+    with open(os.path.join(f"{out}/profiles", sorted(
+            f for f in os.listdir(f"{out}/profiles") if f.endswith(".csv"))[0]),
+            encoding="utf-8") as f:
+        assert f.readline().rstrip("\n").split(",") == [BOM + "기업명"] + companies.PROFILE_HEADERS[1:]
