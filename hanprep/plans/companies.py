@@ -15,10 +15,11 @@ combines map-side, so a company fetched very often does not overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hanprep.functions.text import first_token, join_nonblank, strip_text
+from hanprep.operators.ordering import number_rows
 from hanprep.operators.extract import Field, extract_cards as extract_page_cards, extract_fields
 from hanprep.session import materialize, scratch_path
 from hanprep.sources.files import write_csv
@@ -114,24 +115,32 @@ def cut_pagination(cards: DataFrame, keep_repeat: bool = True) -> DataFrame:
     Adds ``page_seq`` (position in fetch order), ``stop_reason`` of the page
     ('no_next', 'same_names' or null) and ``kept``.  With ``keep_repeat`` off,
     a stopping page whose names equal the previous page's is not kept.
+
+    No step holds a whole crawl in one task: pages are numbered with
+    range partitions, each page meets its predecessor in an equi-join on
+    (crawl, position - 1), and the first stop of each crawl is a partial
+    aggregation joined back.
     """
-    order = Window.partitionBy("crawl_id").orderBy("fetched_at", "page_no")
-    names = F.array_sort(F.array_distinct(F.col("cards.name")))
+    named = cards.withColumn("_names", F.array_sort(F.array_distinct(F.col("cards.name"))))
+    pages = number_rows(named, ["crawl_id"], ["fetched_at", "page_no"], seq_col="page_seq")
+    previous = pages.select("crawl_id", (F.col("page_seq") + 1).alias("page_seq"),
+                            F.col("_names").alias("_prev"))
     empty = F.array().cast("array<string>")
-    marked = (cards
-              .withColumn("_names", names)
-              .withColumn("page_seq", F.row_number().over(order).cast("int"))
-              .withColumn("_prev", F.coalesce(F.lag("_names").over(order), empty))
+    marked = (pages.join(previous, ["crawl_id", "page_seq"], "left")
               .withColumn("stop_reason",
                           F.when(~F.col("has_next"), F.lit("no_next"))
-                           .when(F.col("_names") == F.col("_prev"), F.lit("same_names"))))
-    whole = Window.partitionBy("crawl_id")
-    first_stop = F.min(F.when(F.col("stop_reason").isNotNull(), F.col("page_seq"))).over(whole)
+                           .when(F.col("_names") == F.coalesce("_prev", empty),
+                                 F.lit("same_names"))))
+    stops = (marked.groupBy("crawl_id")
+             .agg(F.min(F.when(F.col("stop_reason").isNotNull(), F.col("page_seq")))
+                  .alias("_first_stop")))
+    first_stop = F.col("_first_stop")
     kept = first_stop.isNull() | (F.col("page_seq") <= first_stop)
     if not keep_repeat:
         kept = kept & ~((F.col("page_seq") == first_stop)
                         & (F.col("stop_reason") == F.lit("same_names")))
-    return marked.withColumn("kept", kept).drop("_names", "_prev")
+    return (marked.join(stops, "crawl_id").withColumn("kept", kept)
+            .drop("_names", "_prev", "_first_stop"))
 
 
 def link_list(cards: DataFrame, keep_repeat: bool = True) -> DataFrame:
@@ -351,19 +360,27 @@ def profile_field_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history(pages: DataFrame) -> DataFrame:
+    """Dated versions of each company's summary fields.
+
+    Pages are numbered per company with range partitions, each page is
+    compared with its predecessor through an equi-join on (company,
+    position - 1), and each version meets the next one the same way, so a
+    company fetched very often is spread over many tasks.
+    """
     ok = successful(pages).withColumn("company_code", company_code("url"))
     fields = profile_fields(ok, list(SUMMARY_FIELDS), ["company_code", "page_id", "fetched_at"])
-    order = Window.partitionBy("company_code").orderBy("fetched_at", "page_id")
-    current = F.struct(*SUMMARY_FIELDS)
-    changed = F.lag(current).over(order).isNull() | (F.lag(current).over(order) != current)
-    starts = fields.withColumn("_start", changed).filter("_start")
-    versions = Window.partitionBy("company_code").orderBy("fetched_at", "page_id")
-    return starts.select(
-        "company_code",
-        F.row_number().over(versions).cast("int").alias("version"),
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(versions).alias("valid_to"),
-        *SUMMARY_FIELDS)
+    numbered = number_rows(fields, ["company_code"], ["fetched_at", "page_id"], seq_col="_seq")
+    previous = numbered.select("company_code", (F.col("_seq") + 1).alias("_seq"),
+                               F.struct(*SUMMARY_FIELDS).alias("_prev"))
+    starts = (numbered.join(previous, ["company_code", "_seq"], "left")
+              .filter(F.col("_prev").isNull() | (F.col("_prev") != F.struct(*SUMMARY_FIELDS)))
+              .drop("_prev"))
+    versions = number_rows(starts, ["company_code"], ["_seq"], seq_col="version")
+    following = versions.select("company_code", (F.col("version") - 1).alias("version"),
+                                F.col("fetched_at").alias("valid_to"))
+    return (versions.join(following, ["company_code", "version"], "left")
+            .select("company_code", F.col("version").cast("int"),
+                    F.col("fetched_at").alias("valid_from"), "valid_to", *SUMMARY_FIELDS))
 
 
 def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:

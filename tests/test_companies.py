@@ -13,6 +13,7 @@ import pytest
 
 from hanprep.operators.html import parse_html, select, select_one
 from hanprep.plans import companies as c
+from hanprep.sources.tables import read_table
 from tests.conftest import rows_of
 
 # A made-up profile page: keywords with blanks, a logo without src, a table without tbody.
@@ -145,7 +146,6 @@ def test_current_page_is_latest_success(spark, sf001, duck_sf001):
 
 
 def test_details_reject_reasons(spark, sf001, duck_sf001):
-    from hanprep.sources.tables import read_table
     links = read_table(spark, sf001, "saved_links")
     good, rejected = c.link_profiles(links, read_table(spark, sf001, "profile_pages"))
     assert good.count() + rejected.count() == links.count()
@@ -153,3 +153,24 @@ def test_details_reject_reasons(spark, sf001, duck_sf001):
         "SELECT count(*) FROM saved_links l WHERE EXISTS (SELECT 1 FROM profile_pages p "
         "WHERE p.url = trim(l.url) AND p.http_status = 200 AND p.html IS NOT NULL)").fetchall()[0][0]
     assert good.count() == want
+
+
+def test_history_brute_force(spark, sf001):
+    pdf = c.profile_fields(
+        c.successful(read_table(spark, sf001, "profile_pages"))
+        .withColumn("company_code", c.company_code("url")),
+        list(c.SUMMARY_FIELDS), ["company_code", "page_id", "fetched_at"]).toPandas()
+    want = []
+    for code, g in pdf.groupby("company_code"):
+        g = g.sort_values(["fetched_at", "page_id"])
+        prev, starts = None, []
+        for row in g.itertuples():
+            cur = tuple(getattr(row, f) for f in c.SUMMARY_FIELDS)
+            if cur != prev:
+                starts.append((row.fetched_at, cur))
+            prev = cur
+        for i, (t, cur) in enumerate(starts):
+            nxt = starts[i + 1][0] if i + 1 < len(starts) else None
+            want.append((code, i + 1, t.to_pydatetime(), None if nxt is None else nxt.to_pydatetime(),
+                         *cur))
+    assert rows_of(c.profile_history(spark, sf001)) == sorted(want, key=repr)
