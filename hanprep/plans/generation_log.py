@@ -399,8 +399,32 @@ def call_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- near duplicates
 
-MINHASH_BANDS = 16
-MINHASH_ROWS = 4
+MINHASH_BANDS = 12
+MINHASH_ROWS = 5
+
+
+def _tokens(text: str = "text") -> F.Column:
+    from hanprep.functions.text import WHITESPACE_CLASS
+    return F.array_distinct(F.filter(F.split(text, WHITESPACE_CLASS + "+"),
+                                     lambda t: t != F.lit("")))
+
+
+def minhash_signatures(texts: DataFrame, key: list[str], text: str, n: int) -> DataFrame:
+    """``n`` MinHash values (``_m0`` ...) of each text's token set.
+
+    Tokens are exploded into rows, each 64-bit hash is split into two 32-bit
+    halves (two hash functions per call), and the minima are taken by a hash
+    aggregation that combines map-side; all of it is generated code.
+    """
+    calls = (n + 1) // 2
+    per_token = (texts.select(*key, F.explode(_tokens(text)).alias("_tok"))
+                 .select(*key, *(F.xxhash64("_tok", F.lit(i)).alias(f"_h{i}")
+                                 for i in range(calls))))
+    mins = []
+    for i in range(calls):
+        mins.append(F.min(F.col(f"_h{i}").bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"_m{2 * i}"))
+        mins.append(F.min(F.shiftrightunsigned(f"_h{i}", 32)).alias(f"_m{2 * i + 1}"))
+    return per_token.groupBy(*key).agg(*mins[:n])
 
 
 def near_duplicates(calls: DataFrame, threshold: float = 0.8, bands: int = MINHASH_BANDS,
@@ -409,47 +433,36 @@ def near_duplicates(calls: DataFrame, threshold: float = 0.8, bands: int = MINHA
     at or above ``threshold``.
 
     Candidates come from MinHash banding: two texts meet when all ``rows``
-    signatures of one of ``bands`` bands agree, which happens for a pair at
-    Jaccard 0.8 with probability 1 - (1 - 0.8^4)^16 > 0.999.  Every candidate
-    is then checked exactly, so no pair below the threshold is returned.
-    Only texts sharing a band bucket are paired, never all texts of a question.
+    values of one of ``bands`` bands agree, which happens for a pair at
+    Jaccard 0.8 with probability 1 - (1 - 0.8^5)^12 > 0.99, and for a pair at
+    0.1 with probability below 0.0002.  Every candidate is checked exactly, so
+    no pair below the threshold is returned.  Only texts sharing a band bucket
+    are paired, never all texts of a question.
     """
-    from hanprep.functions.text import WHITESPACE_CLASS
+    from hanprep.session import materialize
     texts = (resolve_requests(calls)
              .filter((F.col("stage") == "answer") & F.col("ok"))
              .select("qid", "text").distinct())
-    tokens = F.array_distinct(F.filter(F.split("text", WHITESPACE_CLASS + "+"),
-                                       lambda t: t != F.lit("")))
-    items = texts.withColumn("tokens", tokens)
-    def min_hash(seed: int) -> F.Column:
-        return F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(seed))))
-
-    signature = [min_hash(seed) for seed in range(bands * rows)]
+    signatures = minhash_signatures(texts, ["qid", "text"], "text", bands * rows)
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*signature[b * rows:(b + 1) * rows]).alias("bucket"))
+                 F.xxhash64(*(F.col(f"_m{i}") for i in range(b * rows, (b + 1) * rows)))
+                 .alias("bucket"))
         for b in range(bands)])
-    buckets = items.select("qid", "text", F.explode(band_keys).alias("k")).select(
-        "qid", "text", "k.band", "k.bucket")
-    left = buckets.alias("a")
-    right = buckets.alias("b")
-    candidates = (left.join(right, (F.col("a.qid") == F.col("b.qid"))
-                            & (F.col("a.band") == F.col("b.band"))
-                            & (F.col("a.bucket") == F.col("b.bucket"))
-                            & (F.col("a.text") < F.col("b.text")))
+    # both join sides read the same stored band table
+    buckets = materialize(signatures.select("qid", "text", F.explode(band_keys).alias("k"))
+                          .select("qid", "text", "k.band", "k.bucket"))
+    a, b = buckets.alias("a"), buckets.alias("b")
+    candidates = (a.join(b, (F.col("a.qid") == F.col("b.qid")) & (F.col("a.band") == F.col("b.band"))
+                         & (F.col("a.bucket") == F.col("b.bucket"))
+                         & (F.col("a.text") < F.col("b.text")))
                   .select(F.col("a.qid").alias("qid"), F.col("a.text").alias("text_a"),
                           F.col("b.text").alias("text_b"))
-                  .distinct())
-    tok = items.select("qid", "text", "tokens")
-    scored = (candidates
-              .join(tok.withColumnRenamed("text", "text_a").withColumnRenamed("tokens", "ta"),
-                    ["qid", "text_a"])
-              .join(tok.withColumnRenamed("text", "text_b").withColumnRenamed("tokens", "tb"),
-                    ["qid", "text_b"])
-              .withColumn("jaccard", F.size(F.array_intersect("ta", "tb"))
-                          / F.size(F.array_union("ta", "tb"))))
-    return (scored.filter(F.col("jaccard") >= threshold)
-            .select("qid", "text_a", "text_b", "jaccard"))
+                  .dropDuplicates(["qid", "text_a", "text_b"]))
+    ta, tb = _tokens("text_a"), _tokens("text_b")
+    scored = candidates.withColumn(
+        "jaccard", F.size(F.array_intersect(ta, tb)) / F.size(F.array_union(ta, tb)))
+    return scored.filter(F.col("jaccard") >= threshold)
 
 
 def near_duplicate_answers(spark: SparkSession, base_dir: str) -> DataFrame:
