@@ -101,30 +101,48 @@ def _output_schema(df: DataFrame, keep: Sequence[str], extra: list[StructField])
 
 
 def extract_fields(pages: DataFrame, fields: Sequence[Field], keep: Sequence[str],
-                   html_col: str = "html", url_col: str = "url") -> DataFrame:
+                   html_col: str = "html", url_col: str = "url",
+                   error_col: str | None = None) -> DataFrame:
     """One output row per page: the ``keep`` columns and one column per field.
 
     A null page body gives every field its empty value ('' / [] / false).
+    With ``error_col``, a page whose extraction fails gets empty values and
+    the error message in that column, and the stage goes on; without it the
+    failure fails the task.
     """
     fields = list(fields)
     keep = list(keep)
-    schema = _output_schema(pages, keep, [StructField(f.name, f.data_type, True) for f in fields])
+    extra = [StructField(f.name, f.data_type, True) for f in fields]
+    if error_col:
+        extra.append(StructField(error_col, StringType(), True))
+    schema = _output_schema(pages, keep, extra)
     needed = list(dict.fromkeys([*keep, html_col, url_col]))
 
+    def read_page(markup, url):
+        if markup is None or (isinstance(markup, float) and pd.isna(markup)):
+            return [f.empty_value() for f in fields], None
+        try:
+            root = parse_html(markup)
+            return [f.read(root, url) for f in fields], None
+        except Exception as exc:
+            if not error_col:
+                raise
+            return [f.empty_value() for f in fields], f"{type(exc).__name__}: {exc}"[:500]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values: dict[str, list] = {f.name: [] for f in fields}
+            errors: list[str | None] = []
             for markup, url in zip(batch[html_col], batch[url_col]):
-                if markup is None or (isinstance(markup, float) and pd.isna(markup)):
-                    for f in fields:
-                        values[f.name].append(f.empty_value())
-                    continue
-                root = parse_html(markup)
-                for f in fields:
-                    values[f.name].append(f.read(root, url))
+                row, error = read_page(markup, url)
+                for f, v in zip(fields, row):
+                    values[f.name].append(v)
+                errors.append(error)
             out = batch[keep].copy()
             for f in fields:
                 out[f.name] = values[f.name]
+            if error_col:
+                out[error_col] = errors
             yield out
 
     return spread(pages.select(*needed)).mapInPandas(run, schema)

@@ -167,3 +167,8 @@ def generate(df: DataFrame, prompt: str | Column, backend, *,
 
     result = staged.mapInPandas(run, schema).drop("_prompt", "_sample", "_attempt", "_temperature")
     return materialize(result) if store else result
+
+
+def drop_failed(df: DataFrame, column: str) -> DataFrame:
+    """Keep rows whose generated ``column`` is a non-empty text."""
+    return df.filter(F.col(column).isNotNull() & (F.col(column) != F.lit("")))

@@ -104,6 +104,16 @@ def explode_cards(cards: DataFrame) -> DataFrame:
         F.col("card.name").alias("name"), F.col("card.url").alias("url"))
 
 
+def append_listing_tables(*tables: DataFrame) -> DataFrame:
+    """Accumulate card tables of several listings, repeats kept (UNION ALL)."""
+    if not tables:
+        raise ValueError("at least one table is needed")
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
+
+
 def append_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """All cards of all stored listing pages, repeats kept."""
     return explode_cards(listing_cards(_listing(spark, base_dir)))
@@ -226,9 +236,10 @@ def current_pages(pages: DataFrame, key: str = "company_code") -> DataFrame:
             .select(key, *(f"p.{c}" for c in carried)))
 
 
-def profile_fields(pages: DataFrame, names: list[str] | tuple[str, ...], keep: list[str]) -> DataFrame:
+def profile_fields(pages: DataFrame, names: list[str] | tuple[str, ...], keep: list[str],
+                   error_col: str | None = None) -> DataFrame:
     fields = [_FIELD[n] for n in names]
-    out = extract_fields(pages, fields, keep=keep)
+    out = extract_fields(pages, fields, keep=keep, error_col=error_col)
     if "keywords" in names:
         out = out.withColumn("keywords", join_nonblank("keywords"))
     return out
@@ -396,22 +407,24 @@ def link_profiles(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFr
 
     Returns ``(profiles, rejected)``.  Each page is parsed once however many
     links point to it.  ``rejected`` holds the links with a null URL
-    ('null_url'), no stored page ('no_page') or no successful page
-    ('failed_page').
+    ('null_url'), no stored page ('no_page'), no successful page
+    ('failed_page') or a page whose extraction failed ('extract_error').
     """
     linked = links.withColumn("_url", strip_text("url"))
     current = current_pages(pages, key="url")
-    profiles = (profile_fields(current, PROFILE_COLUMNS, ["url", "page_id"])
+    profiles = (profile_fields(current, PROFILE_COLUMNS, ["url", "page_id"], error_col="_error")
                 .withColumnRenamed("url", "_url"))
     known = pages.select(F.col("url").alias("_url")).distinct().withColumn("_known", F.lit(True))
     joined = (linked.join(profiles, "_url", "left")
               .join(known, "_url", "left"))
-    good = joined.filter(F.col("page_id").isNotNull()).select(
+    extracted = F.col("page_id").isNotNull() & F.col("_error").isNull()
+    good = joined.filter(extracted).select(
         "list_id", "line_no", "page_id", "name", *PROFILE_COLUMNS)
     reason = (F.when(F.col("_url").isNull(), F.lit("null_url"))
               .when(F.col("_known").isNull(), F.lit("no_page"))
-              .otherwise(F.lit("failed_page")))
-    rejected = joined.filter(F.col("page_id").isNull()).select(
+              .when(F.col("page_id").isNull(), F.lit("failed_page"))
+              .otherwise(F.lit("extract_error")))
+    rejected = joined.filter(~extracted).select(
         "list_id", "line_no", "name", "url", reason.alias("reason"))
     return good, rejected
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hanprep.functions.prompts import render_prompt
 from hanprep.functions.text import WHITESPACE_CLASS, is_blank, normalize_question, question_key
 from hanprep.operators.calllog import request_outcomes
-from hanprep.operators.generation import GenerationSettings, HashBackend, generate
+from hanprep.operators.generation import GenerationSettings, HashBackend, drop_failed, generate
 from hanprep.session import materialize, scratch_path
 from hanprep.operators.ordering import number_rows
 from hanprep.plans.generation_log import REQUESTS_CTE, WHITESPACE_SQL
@@ -268,7 +268,7 @@ def add_feedback(answers: DataFrame, backend, prompts: PromptSet = SHORT_PROMPTS
                  settings: GenerationSettings | None = None, attempt: int | str = 0,
                  sample_idx: int | str = 0) -> DataFrame:
     """Feedback for rows with a non-empty ``answer``; other rows are not sent."""
-    answered = answers.filter(F.col("answer").isNotNull() & (F.col("answer") != ""))
+    answered = drop_failed(answers, "answer")
     staged = answered.withColumn("fb_prompt", render_prompt(
         prompts.feedback, question="question", answer="answer"))
     return generate(staged, "fb_prompt", backend, sample_idx=sample_idx, attempt=attempt,
@@ -279,8 +279,7 @@ def levelled_pairs(bank: DataFrame, backend, prompts: PromptSet = SHORT_PROMPTS,
                    settings: GenerationSettings | None = None) -> DataFrame:
     answers = level_answers(bank, backend, prompts, settings)
     done = add_feedback(answers, backend, prompts, settings)
-    return (done.filter(F.col("feedback") != "")
-            .select("qid", "level", "question", "answer", "feedback"))
+    return drop_failed(done, "feedback").select("qid", "level", "question", "answer", "feedback")
 
 
 def levelled_pairs_stub(spark: SparkSession, base_dir: str) -> DataFrame:

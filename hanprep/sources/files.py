@@ -71,6 +71,11 @@ def read_csv_strings(spark: SparkSession, path: str, columns: Sequence[str],
     return df.select(*restored)
 
 
+def read_links(spark: SparkSession, path: str) -> DataFrame:
+    """A saved link-list CSV (headers 기업명, 링크) as ``name``, ``url`` strings."""
+    return read_csv_strings(spark, path, ["name", "url"])
+
+
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The header names of the CSV files at ``path`` (byte-order mark removed)."""
     names = spark.read.option("header", True).option("multiLine", True).csv(path).columns

@@ -174,3 +174,20 @@ def test_history_brute_force(spark, sf001):
             want.append((code, i + 1, t.to_pydatetime(), None if nxt is None else nxt.to_pydatetime(),
                          *cur))
     assert rows_of(c.profile_history(spark, sf001)) == sorted(want, key=repr)
+
+
+def test_failed_extraction_rejects_only_that_row(spark):
+    from hanprep.operators.extract import Field, extract_fields
+
+    class Boom(Field):
+        def read(self, root, page_url):
+            if "boom" in root.text():
+                raise ValueError("cannot read")
+            return super().read(root, page_url)
+
+    pages = spark.createDataFrame([(1, "u", "<p>ok</p>"), (2, "u", "<p>boom</p>")],
+                                  "page_id long, url string, html string")
+    out = {r.page_id: (r.p, r.err) for r in
+           extract_fields(pages, [Boom("p", "p")], ["page_id"], error_col="err").collect()}
+    assert out[1] == ("ok", None)
+    assert out[2][0] == "" and out[2][1].startswith("ValueError")
