@@ -173,15 +173,20 @@ def question_bank_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- slots and prompts
 
 
-def level_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(LEVEL_TEMPERATURES, "level int, temperature double")
+def level_rows() -> F.Column:
+    """The level table as an array of (level, temperature) structs."""
+    return F.array(*(F.struct(F.lit(lvl).alias("level"), F.lit(t).alias("temperature"))
+                     for lvl, t in LEVEL_TEMPERATURES))
 
 
 def expand(bank: DataFrame) -> DataFrame:
-    """Every question with each answer level 1-4 (a four-row broadcast table)."""
-    levels = level_table(bank.sparkSession)
-    return (with_question(bank).crossJoin(F.broadcast(levels))
-            .select("qid", "level", "temperature", "question"))
+    """Every question with each answer level 1-4.
+
+    The four levels are exploded from a literal array in the same stage as
+    the scan, so the expansion needs no join and no shuffle.
+    """
+    return (with_question(bank).select("qid", "question", F.explode(level_rows()).alias("_l"))
+            .select("qid", "_l.level", "_l.temperature", "question"))
 
 
 def expand_levels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from hanprep.plans.questions import (
     with_question,
 )
 from hanprep.session import scratch_path
+from hanprep.sources.files import run_manifest
 from hanprep.sources.tables import QUESTION_BANK, read_table
 
 log = logging.getLogger(__name__)
@@ -188,8 +189,8 @@ def levelled_generation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "levelled-run")
     n = with_question(bank).count()
     rows = levelled_run(bank, HashBackend(), f"{root}/results", cap=target_rows_py("v3", n))
-    write_feedback_batches(rows.withColumn("run_id", F.lit(0).cast("long")),
-                           f"{root}/files", resume=True).collect()
+    run_manifest(write_feedback_batches(rows.withColumn("run_id", F.lit(0).cast("long")),
+                                        f"{root}/files", resume=True))
     log.info("level-graded run: %d questions, cap %d", n, target_rows_py("v3", n))
     return rows
 

@@ -123,6 +123,11 @@ def _plain(v):
     return v
 
 
+def run_manifest(manifest: DataFrame) -> None:
+    """Compute a writer's manifest, which writes its files, without collecting it."""
+    manifest.write.format("noop").mode("overwrite").save()
+
+
 def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order_by: Sequence[str],
                       keys: dict[str, str], file_name: Callable[[tuple], str],
                       indent: int = 4, skip_existing: bool = False) -> DataFrame:
@@ -134,7 +139,7 @@ def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order
     With ``skip_existing`` a file already present is left as it is, which lets
     a stopped job resume.  Returns a manifest: the group values, the number of
     records and whether the file was written in this run.  The files are
-    written when the manifest is computed.
+    written when the manifest is computed (``run_manifest`` does only that).
     """
     group_cols = list(group_cols)
     columns = list(keys)
