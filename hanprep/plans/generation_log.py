@@ -437,32 +437,37 @@ def near_duplicates(calls: DataFrame, threshold: float = 0.8, bands: int = MINHA
     Jaccard 0.8 with probability 1 - (1 - 0.8^5)^12 > 0.99, and for a pair at
     0.1 with probability below 0.0002.  Every candidate is checked exactly, so
     no pair below the threshold is returned.  Only texts sharing a band bucket
-    are paired, never all texts of a question.
+    are paired, never all texts of a question.  Bands carry a 64-bit id of
+    the text instead of the text; texts are joined back for candidates only.
     """
     from hanprep.session import materialize
-    texts = (resolve_requests(calls)
-             .filter((F.col("stage") == "answer") & F.col("ok"))
-             .select("qid", "text").distinct())
-    signatures = minhash_signatures(texts, ["qid", "text"], "text", bands * rows)
+    texts = materialize(resolve_requests(calls)
+                        .filter((F.col("stage") == "answer") & F.col("ok"))
+                        .select("qid", "text").distinct()
+                        .withColumn("tid", F.xxhash64("qid", "text")))
+    signatures = minhash_signatures(texts, ["qid", "tid"], "text", bands * rows)
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*(F.col(f"_m{i}") for i in range(b * rows, (b + 1) * rows)))
                  .alias("bucket"))
         for b in range(bands)])
-    # both join sides read the same stored band table
-    buckets = materialize(signatures.select("qid", "text", F.explode(band_keys).alias("k"))
-                          .select("qid", "text", "k.band", "k.bucket"))
+    buckets = materialize(signatures.select("qid", "tid", F.explode(band_keys).alias("k"))
+                          .select("qid", "tid", "k.band", "k.bucket"))
     a, b = buckets.alias("a"), buckets.alias("b")
     candidates = (a.join(b, (F.col("a.qid") == F.col("b.qid")) & (F.col("a.band") == F.col("b.band"))
                          & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.text") < F.col("b.text")))
-                  .select(F.col("a.qid").alias("qid"), F.col("a.text").alias("text_a"),
-                          F.col("b.text").alias("text_b"))
-                  .dropDuplicates(["qid", "text_a", "text_b"]))
+                         & (F.col("a.tid") < F.col("b.tid")))
+                  .select(F.col("a.qid").alias("qid"), F.col("a.tid").alias("tid_a"),
+                          F.col("b.tid").alias("tid_b"))
+                  .dropDuplicates())
+    left = texts.select("qid", F.col("tid").alias("tid_a"), F.col("text").alias("x"))
+    right = texts.select("qid", F.col("tid").alias("tid_b"), F.col("text").alias("y"))
+    pairs = (candidates.join(left, ["qid", "tid_a"]).join(right, ["qid", "tid_b"])
+             .select("qid", F.least("x", "y").alias("text_a"), F.greatest("x", "y").alias("text_b")))
     ta, tb = _tokens("text_a"), _tokens("text_b")
-    scored = candidates.withColumn(
+    scored = pairs.withColumn(
         "jaccard", F.size(F.array_intersect(ta, tb)) / F.size(F.array_union(ta, tb)))
-    return scored.filter(F.col("jaccard") >= threshold)
+    return scored.filter((F.col("jaccard") >= threshold) & (F.col("text_a") != F.col("text_b")))
 
 
 def near_duplicate_answers(spark: SparkSession, base_dir: str) -> DataFrame:
