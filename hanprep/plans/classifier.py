@@ -41,7 +41,7 @@ def level_pipeline(num_features: int = 1 << 12) -> Pipeline:
     words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features)
     assemble = VectorAssembler(inputCols=["tf_words", "log_chars", "log_words"],
                                outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25,
                                regParam=0.01, family="multinomial")
     return Pipeline(stages=[words, assemble, model])
 
