@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hanprep.functions.figures import korean_amount
 from hanprep.functions.text import first_token, join_nonblank, strip_text
 from hanprep.operators.ordering import number_rows
 from hanprep.operators.extract import Field, extract_cards as extract_page_cards, extract_fields
@@ -399,6 +400,35 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history(_profiles(spark, base_dir))
 
 
+# Money and headcount fields of a profile: output column, profile field, unit.
+FIGURE_FIELDS = [
+    ("entry_salary_won", "entry_salary", "원"),
+    ("average_salary_won", "average_salary", "원"),
+    ("revenue_separate_won", "revenue_separate", "원"),
+    ("revenue_consolidated_won", "revenue_consolidated", "원"),
+    ("employees_count", "employees", "명"),
+]
+
+
+def figures(profiles: DataFrame) -> DataFrame:
+    """Salary, revenue and headcount of current profiles as integers.
+
+    ``unparsed`` lists the fields whose text is present but not a complete
+    figure (for example cut off mid-number); missing fields are null only.
+    """
+    values = [korean_amount(src, unit).alias(out) for out, src, unit in FIGURE_FIELDS]
+    bad = [F.when((F.col(src) != "") & korean_amount(src, unit).isNull(), F.lit(src))
+           for _, src, unit in FIGURE_FIELDS]
+    return profiles.select("company_code", "page_id", *values,
+                           F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("unparsed"))
+
+
+def salary_figures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Salaries, revenue and headcount of current company profiles as numbers."""
+    fields = [src for _, src, _ in FIGURE_FIELDS]
+    return figures(current_profiles(_profiles(spark, base_dir), fields))
+
+
 # ---------------------------------------------------------------- saved links
 
 

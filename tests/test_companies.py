@@ -191,3 +191,62 @@ def test_failed_extraction_rejects_only_that_row(spark):
            extract_fields(pages, [Boom("p", "p")], ["page_id"], error_col="err").collect()}
     assert out[1] == ("ok", None)
     assert out[2][0] == "" and out[2][1].startswith("ValueError")
+
+
+@pytest.mark.parametrize("text,unit,value", [
+    ("5,899만원", "원", 58_990_000), ("6,244억 원", "원", 624_400_000_000),
+    ("1조 2,345억 원", "원", 1_234_500_000_000), ("12조 345억 원", "원", 12_034_500_000_000),
+    ("57명", "명", 57), ("1,234명", "명", 1234), (" 300 원 ", "원", 300),
+    ("9,9", "원", None), ("9,999만원</a", "원", None), ("", "원", None), ("만원", "원", None),
+    ("12,34만원", "원", None), (None, "원", None),
+])
+def test_korean_amounts(spark, text, unit, value):
+    from hanprep.functions.figures import korean_amount
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(korean_amount("t", unit)).first()[0] == value
+
+
+def _parse_figure(text, unit):
+    """A figure parsed by splitting on the unit words, for comparison."""
+    body = text.replace(" ", "")
+    if not body.endswith(unit):
+        return None
+    body = body[: -len(unit)]
+    total = 0
+    for word, value in (("조", 10**12), ("억", 10**8), ("만", 10**4)):
+        if word in body:
+            head, body = body.split(word, 1)
+            if not head:
+                return None
+            total += _plain_number(head) * value if _plain_number(head) is not None else -10**30
+    if body:
+        n = _plain_number(body)
+        total = total + n if n is not None else -10**30
+    elif total == 0 and not any(w in text for w in "조억만"):
+        return None
+    return total if total >= 0 else None
+
+
+def _plain_number(digits):
+    groups = digits.split(",")
+    if not all(g.isdigit() and g.isascii() for g in groups):
+        return None
+    if len(groups) > 1 and (len(groups[0]) > 3 or any(len(g) != 3 for g in groups[1:])):
+        return None
+    return int("".join(groups))
+
+
+def test_salary_figures_match_a_split_parser(spark, sf001):
+    got = c.salary_figures(spark, sf001)
+    profiles = {r.company_code: r for r in c.current_profiles(
+        c._profiles(spark, sf001), [src for _, src, _ in c.FIGURE_FIELDS]).collect()}
+    checked = 0
+    for row in got.collect():
+        source = profiles[row.company_code]
+        for out, src, unit in c.FIGURE_FIELDS:
+            text = getattr(source, src)
+            want = _parse_figure(text, unit) if text else None
+            assert getattr(row, out) == want, (text, unit)
+            assert (src in row.unparsed) == (bool(text) and want is None)
+            checked += want is not None
+    assert checked > 0
