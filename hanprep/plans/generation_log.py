@@ -244,7 +244,7 @@ def question_failure_top(spark: SparkSession, base_dir: str) -> DataFrame:
     return failure_top(_calls(spark, base_dir), _questions(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables registered as views under their own names;
 # the tests compare each job with its statement.
 

@@ -371,7 +371,7 @@ def invalid_question_count(loaded: DataFrame) -> int:
     return invalid
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables registered as views under their own names.
 
 _WS = WHITESPACE_SQL

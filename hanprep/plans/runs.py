@@ -195,7 +195,7 @@ def levelled_generation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # With the test backend and the cap of 4n (or 1,096), the run keeps every pair.
 LEVELLED_RUN_SQL = f"""WITH p AS ({LEVELLED_STUB_SQL}),
 n AS (SELECT count(*) AS n FROM question_bank WHERE question IS NOT NULL),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 BOM = "\ufeff"
-# Stand-in for a quoted empty CSV field while reading; mapped back to ''.
+# Placeholder for a quoted empty CSV field while reading; mapped back to ''.
 _EMPTY_MARK = "\u0001"
 
 
