@@ -18,6 +18,8 @@ from hanprep.operators.calllog import (
     REQUEST_KEY, distinct_calls, failure_status, first_success_round,
     request_outcomes as resolve_requests, slot_outcomes,
 )
+from hanprep.operators.minhash import similar_pairs
+from hanprep.session import scratch_path
 from hanprep.sources.tables import GENERATION_CALLS, QUESTION_BANK, read_table
 
 PREVIEW_CHARS = 30
@@ -391,7 +393,6 @@ def compact_calls(calls: DataFrame, path: str, files_per_day: int = 4) -> None:
 
 def call_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """The call log without repeated deliveries, written by day and read back."""
-    from hanprep.session import scratch_path
     path = scratch_path(spark, "call-log")
     compact_calls(_calls(spark, base_dir), path)
     return spark.read.parquet(path).select(*CALL_COLUMNS, "day")
@@ -399,75 +400,13 @@ def call_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- near duplicates
 
-MINHASH_BANDS = 12
-MINHASH_ROWS = 5
-
-
-def _tokens(text: str = "text") -> F.Column:
-    from hanprep.functions.text import WHITESPACE_CLASS
-    return F.array_distinct(F.filter(F.split(text, WHITESPACE_CLASS + "+"),
-                                     lambda t: t != F.lit("")))
-
-
-def minhash_signatures(texts: DataFrame, key: list[str], text: str, n: int) -> DataFrame:
-    """``n`` MinHash values (``_m0`` ...) of each text's token set.
-
-    Tokens are exploded into rows, each 64-bit hash is split into two 32-bit
-    halves (two hash functions per call), and the minima are taken by a hash
-    aggregation that combines map-side; all of it is generated code.
-    """
-    calls = (n + 1) // 2
-    per_token = (texts.select(*key, F.explode(_tokens(text)).alias("_tok"))
-                 .select(*key, *(F.xxhash64("_tok", F.lit(i)).alias(f"_h{i}")
-                                 for i in range(calls))))
-    mins = []
-    for i in range(calls):
-        mins.append(F.min(F.col(f"_h{i}").bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"_m{2 * i}"))
-        mins.append(F.min(F.shiftrightunsigned(f"_h{i}", 32)).alias(f"_m{2 * i + 1}"))
-    return per_token.groupBy(*key).agg(*mins[:n])
-
-
-def near_duplicates(calls: DataFrame, threshold: float = 0.8, bands: int = MINHASH_BANDS,
-                    rows: int = MINHASH_ROWS) -> DataFrame:
+def near_duplicates(calls: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of distinct successful answers to one question with token Jaccard
-    at or above ``threshold``.
-
-    Candidates come from MinHash banding: two texts meet when all ``rows``
-    values of one of ``bands`` bands agree, which happens for a pair at
-    Jaccard 0.8 with probability 1 - (1 - 0.8^5)^12 > 0.99, and for a pair at
-    0.1 with probability below 0.0002.  Every candidate is checked exactly, so
-    no pair below the threshold is returned.  Only texts sharing a band bucket
-    are paired, never all texts of a question.  Bands carry a 64-bit id of
-    the text instead of the text; texts are joined back for candidates only.
-    """
-    from hanprep.session import materialize
-    texts = materialize(resolve_requests(calls)
-                        .filter((F.col("stage") == "answer") & F.col("ok"))
-                        .select("qid", "text").distinct()
-                        .withColumn("tid", F.xxhash64("qid", "text")))
-    signatures = minhash_signatures(texts, ["qid", "tid"], "text", bands * rows)
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*(F.col(f"_m{i}") for i in range(b * rows, (b + 1) * rows)))
-                 .alias("bucket"))
-        for b in range(bands)])
-    buckets = materialize(signatures.select("qid", "tid", F.explode(band_keys).alias("k"))
-                          .select("qid", "tid", "k.band", "k.bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = (a.join(b, (F.col("a.qid") == F.col("b.qid")) & (F.col("a.band") == F.col("b.band"))
-                         & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.tid") < F.col("b.tid")))
-                  .select(F.col("a.qid").alias("qid"), F.col("a.tid").alias("tid_a"),
-                          F.col("b.tid").alias("tid_b"))
-                  .dropDuplicates())
-    left = texts.select("qid", F.col("tid").alias("tid_a"), F.col("text").alias("x"))
-    right = texts.select("qid", F.col("tid").alias("tid_b"), F.col("text").alias("y"))
-    pairs = (candidates.join(left, ["qid", "tid_a"]).join(right, ["qid", "tid_b"])
-             .select("qid", F.least("x", "y").alias("text_a"), F.greatest("x", "y").alias("text_b")))
-    ta, tb = _tokens("text_a"), _tokens("text_b")
-    scored = pairs.withColumn(
-        "jaccard", F.size(F.array_intersect(ta, tb)) / F.size(F.array_union(ta, tb)))
-    return scored.filter((F.col("jaccard") >= threshold) & (F.col("text_a") != F.col("text_b")))
+    at or above ``threshold``; see ``operators.minhash.similar_pairs``."""
+    texts = (resolve_requests(calls)
+             .filter((F.col("stage") == "answer") & F.col("ok"))
+             .select("qid", "text").distinct())
+    return similar_pairs(texts, "qid", "text", threshold)
 
 
 def near_duplicate_answers(spark: SparkSession, base_dir: str) -> DataFrame:
