@@ -191,10 +191,18 @@ class _TreeBuilder(HTMLParser):
         self.current.append(data)
 
 
+# A tag, comment or declaration still open at the end of the input.
+_OPEN_TAG_AT_END = re.compile(r"<[A-Za-z/!?][^>]*\Z")
+
+
 def parse_html(markup: str) -> Element:
-    """Build the element tree of ``markup``; the root is a document node."""
+    """Build the element tree of ``markup``; the root is a document node.
+
+    A page cut off inside a tag loses that partial tag, as in a browser,
+    instead of showing it as text.
+    """
     builder = _TreeBuilder()
-    builder.feed(markup)
+    builder.feed(_OPEN_TAG_AT_END.sub("", markup))
     builder.close()
     return builder.root
 

@@ -250,3 +250,9 @@ def test_salary_figures_match_a_split_parser(spark, sf001):
             assert (src in row.unparsed) == (bool(text) and want is None)
             checked += want is not None
     assert checked > 0
+
+
+def test_page_cut_inside_a_tag_drops_the_partial_tag():
+    assert select_one(parse_html("<div><p><a>9,999만원</a"), "a").text() == "9,999만원"
+    assert parse_html("<p>a < b and c<").text() == "a < b and c<"
+    assert parse_html('<p>x<img src="/logo').text() == "x"
