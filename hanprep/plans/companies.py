@@ -227,14 +227,19 @@ def successful(pages: DataFrame) -> DataFrame:
 
 
 def current_pages(pages: DataFrame, key: str = "company_code") -> DataFrame:
-    """The latest successful page per company code (or per ``key`` column)."""
+    """The latest successful page per company code (or per ``key`` column).
+
+    The winner is chosen from narrow columns only (key, fetch time, page id);
+    the page bodies are then joined to the winners, so HTML is never sorted
+    and, when the winners table is small enough to broadcast, never shuffled.
+    """
     ok = successful(pages)
     if key == "company_code":
         ok = ok.withColumn("company_code", company_code("url"))
+    winners = (ok.groupBy(key)
+               .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
     carried = [c for c in ("page_id", "fetched_at", "url", "html") if c != key]
-    latest = F.max_by(F.struct(*carried), F.struct("fetched_at", "page_id"))
-    return (ok.groupBy(key).agg(latest.alias("p"))
-            .select(key, *(f"p.{c}" for c in carried)))
+    return ok.join(winners, [key, "page_id"]).select(key, *carried)
 
 
 def profile_fields(pages: DataFrame, names: list[str] | tuple[str, ...], keep: list[str],
