@@ -4,7 +4,8 @@ Each page is parsed once and every requested field is read from the same
 tree.  Only the pass-through columns and the extracted fields leave the stage:
 the HTML column is dropped there, so later shuffles never move page bodies.
 Filters on the scan (status, null HTML) belong before this stage, because
-Spark cannot push a filter through a Python stage.
+Spark cannot push a filter through a Python stage.  Parsing is CPU-bound:
+give the stage enough partitions (``session.spread`` on the page scan).
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql.types import (
 )
 
 from hanprep.operators.html import Element, parse_html, select, select_one
-from hanprep.session import spread
 
 TAKES = ("text", "attr", "texts", "all_text", "exists")
 
@@ -145,7 +145,7 @@ def extract_fields(pages: DataFrame, fields: Sequence[Field], keep: Sequence[str
                 out[error_col] = errors
             yield out
 
-    return spread(pages.select(*needed)).mapInPandas(run, schema)
+    return pages.select(*needed).mapInPandas(run, schema)
 
 
 CARD_TYPE = ArrayType(StructType([StructField("name", StringType(), True),
@@ -190,4 +190,4 @@ def extract_cards(pages: DataFrame, card_selector: str, anchor_selector: str,
             out["has_next"] = next_col
             yield out
 
-    return spread(pages.select(*needed)).mapInPandas(run, schema)
+    return pages.select(*needed).mapInPandas(run, schema)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from hanprep.session import materialize, spread
+from hanprep.session import materialize
 
 
 class RateLimitError(Exception):
@@ -136,7 +136,8 @@ def generate(df: DataFrame, prompt: str | Column, backend, *,
                 .withColumn("_sample", _lit_or_col(sample_idx, "int"))
                 .withColumn("_attempt", _lit_or_col(attempt, "int"))
                 .withColumn("_temperature", _lit_or_col(temperature, "double")))
-    staged = spread(staged, partitions)
+    # calls dominate the cost: balance rows over every task slot of the cluster
+    staged = staged.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
     base_fields = [f for f in staged.schema.fields]
     schema = StructType(base_fields + [StructField(text_col, StringType(), True),
                                        StructField(status_col, StringType(), True),

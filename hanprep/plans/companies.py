@@ -22,7 +22,7 @@ from hanprep.functions.figures import korean_amount
 from hanprep.functions.text import first_token, join_nonblank, strip_text
 from hanprep.operators.ordering import number_rows
 from hanprep.operators.extract import Field, extract_cards as extract_page_cards, extract_fields
-from hanprep.session import materialize, scratch_path
+from hanprep.session import materialize, scratch_path, spread
 from hanprep.sources.files import write_csv
 from hanprep.sources.keyed import write_keyed_table
 from hanprep.sources.tables import LISTING_PAGES, PROFILE_PAGES, SAVED_LINKS, read_table
@@ -74,7 +74,7 @@ DEFAULT_FACETS = {
 
 
 def _listing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, LISTING_PAGES)
+    return spread(read_table(spark, base_dir, LISTING_PAGES))
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def distinct_company_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, PROFILE_PAGES)
+    return spread(read_table(spark, base_dir, PROFILE_PAGES))
 
 
 def company_code(url) -> F.Column:

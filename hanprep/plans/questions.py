@@ -350,8 +350,9 @@ def load_question_file(spark: SparkSession, path: str, column: str = "문제") -
     """Read a question CSV by its ``column``, one row per data line in file order.
 
     The cell is kept exactly (white space, braces, ``%s`` and repeats); an
-    empty cell, quoted or not, is null, as spreadsheet readers treat it.  ``valid`` is false for null or blank questions.  A
-    missing file or a header without ``column`` fails the job.
+    empty cell, quoted or not, is null, as spreadsheet readers treat it.
+    ``valid`` is false for null or blank questions.  A missing file or a
+    header without ``column`` fails the job.
     """
     header = csv_header(spark, path)
     if column not in header:

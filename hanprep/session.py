@@ -71,15 +71,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``minimum`` partitions (default: the
-    cluster's parallelism) when it has fewer.
-
-    Used before CPU-heavy Python stages (HTML parsing, model calls): a table
-    stored as a few large row groups would otherwise run them in a few tasks.
-    Inputs that already have enough partitions are left unshuffled.
+def spread(scan: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin a table scan over at least ``minimum`` partitions (default:
+    the cluster's parallelism) when it has fewer.
+
+    Used on scans that feed CPU-heavy Python stages (HTML parsing): a table
+    stored as a few large row groups would otherwise be parsed by a few
+    tasks.  Counting a scan's partitions plans the file splits without
+    running a job; on a plan with shuffles it would run them, so pass scans
+    only.  Scans that already have enough partitions are left unshuffled.
     """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = minimum or scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < target:
+        return scan.repartition(target)
+    return scan
