@@ -47,15 +47,29 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_views(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    return duck_views(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_views(odd)
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
