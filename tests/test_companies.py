@@ -14,7 +14,7 @@ import pytest
 from hanprep.operators.html import parse_html, select, select_one
 from hanprep.plans import companies as c
 from hanprep.sources.tables import read_table
-from tests.conftest import rows_of
+from tests.conftest import data_dir, rows_of
 
 # A made-up profile page: keywords with blanks, a logo without src, a table without tbody.
 PAGE = """<html><body><div id="contents2">
@@ -72,7 +72,9 @@ def _regex_keywords(markup):
     return [x for x in items if x]
 
 
-def test_stored_pages_agree_with_regular_expressions(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stored_pages_agree_with_regular_expressions(spark, scale):
+    sf001 = data_dir(scale)
     pdf = pd.read_parquet(f"{sf001}/profile_pages.parquet")
     want = {row.page_id: (_regex_category(row.html), _regex_keywords(row.html))
             for row in pdf.itertuples()}
@@ -97,7 +99,9 @@ def _sequential_crawl(pages):
     return sorted(out, key=repr)
 
 
-def test_company_links_follow_the_crawl(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_company_links_follow_the_crawl(spark, scale):
+    sf001 = data_dir(scale)
     cards = c.extract_cards(spark, sf001).toPandas()
     assert rows_of(c.company_links(spark, sf001)) == _sequential_crawl(cards)
 
@@ -155,7 +159,9 @@ def test_details_reject_reasons(spark, sf001, duck_sf001):
     assert good.count() == want
 
 
-def test_history_brute_force(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_brute_force(spark, scale):
+    sf001 = data_dir(scale)
     pdf = c.profile_fields(
         c.successful(read_table(spark, sf001, "profile_pages"))
         .withColumn("company_code", c.company_code("url")),
@@ -236,7 +242,9 @@ def _plain_number(digits):
     return int("".join(groups))
 
 
-def test_salary_figures_match_a_split_parser(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_salary_figures_match_a_split_parser(spark, scale):
+    sf001 = data_dir(scale)
     got = c.salary_figures(spark, sf001)
     profiles = {r.company_code: r for r in c.current_profiles(
         c._profiles(spark, sf001), [src for _, src, _ in c.FIGURE_FIELDS]).collect()}
