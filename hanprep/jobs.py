@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "question_failure_top": generation_log.question_failure_top,
     "call_log_compaction": generation_log.call_log_compaction,
     "near_duplicate_answers": generation_log.near_duplicate_answers,
+    "daily_generation_volume": generation_log.daily_generation_volume,
     "answer_level_classifier": classifier.answer_level_classifier,
     # datasets
     "instruction_dataset": datasets.instruction_dataset,

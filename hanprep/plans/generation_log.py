@@ -136,6 +136,25 @@ def retry_backoff_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return backoff_audit(_calls(spark, base_dir))
 
 
+def daily_volume(calls: DataFrame) -> DataFrame:
+    """Per request day and job: calls, retries, rate limits, other failures,
+    reply characters and mean latency (each call once)."""
+    unique = distinct_calls(calls, "job", "requested_at", "attempt", "status", "reply",
+                            "latency_ms")
+    return (unique.groupBy(F.to_date("requested_at").alias("day"), "job")
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.count(F.when(F.col("attempt") > 1, 1)).alias("retries"),
+                 F.count(F.when(F.col("status") == "rate_limited", 1)).alias("rate_limited"),
+                 F.count(F.when(~F.col("status").isin("ok", "rate_limited"), 1)).alias("failed"),
+                 F.coalesce(F.sum(F.length("reply")), F.lit(0)).alias("reply_chars"),
+                 F.avg("latency_ms").alias("avg_latency_ms")))
+
+
+def daily_generation_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls, retries, failures and reply volume per day and job."""
+    return daily_volume(_calls(spark, base_dir))
+
+
 # ---------------------------------------------------------------- runs and slots
 
 
@@ -419,3 +438,13 @@ FROM (SELECT DISTINCT call_id, requested_at, status FROM generation_calls) GROUP
 
 COMPACTION_SQL = """
 SELECT DISTINCT *, CAST(requested_at AS DATE) AS day FROM generation_calls"""
+
+DAILY_VOLUME_SQL = """
+WITH c AS (SELECT DISTINCT call_id, job, requested_at, attempt, status, reply, latency_ms
+           FROM generation_calls)
+SELECT CAST(requested_at AS DATE) AS day, job, count(*) AS calls,
+       count(*) FILTER (WHERE attempt > 1) AS retries,
+       count(*) FILTER (WHERE status = 'rate_limited') AS rate_limited,
+       count(*) FILTER (WHERE status NOT IN ('ok', 'rate_limited')) AS failed,
+       coalesce(sum(length(reply)), 0) AS reply_chars, avg(latency_ms) AS avg_latency_ms
+FROM c GROUP BY ALL"""

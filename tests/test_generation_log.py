@@ -19,6 +19,7 @@ CASES = [
     (gl.failure_previews, gl.FAILED_REQUESTS_SQL),
     (gl.question_failure_top, gl.FAILURE_TOP_SQL),
     (gl.retry_backoff_audit, gl.BACKOFF_AUDIT_SQL),
+    (gl.daily_generation_volume, gl.DAILY_VOLUME_SQL),
     (datasets.instruction_dataset, datasets.INSTRUCTION_RECORDS_SQL),
     (datasets.feedback_dataset, datasets.FEEDBACK_PAIRS_SQL),
     (datasets.levelled_feedback_dataset, datasets.LEVELLED_PAIRS_SQL),
