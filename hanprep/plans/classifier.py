@@ -47,16 +47,26 @@ def level_pipeline(num_features: int = 1 << 12) -> Pipeline:
 
 
 def train_and_predict(calls: DataFrame) -> DataFrame:
-    """Fit on the training questions and predict the held-out answers."""
+    """Fit on the training questions and predict every labelled answer.
+
+    ``held_out`` marks the answers of questions the model never saw; their
+    ``correct`` share is the model's accuracy.
+    """
     data = materialize(labelled_answers(calls))
     model = level_pipeline().fit(data.filter(~F.col("held_out")))
-    predicted = model.transform(data.filter(F.col("held_out")))
+    predicted = model.transform(data)
     return predicted.select(
-        "run_id", "qid", "sample_idx", "round", "level",
+        "run_id", "qid", "sample_idx", "round", "level", "held_out",
         (F.col("prediction") + 1).cast("int").alias("predicted_level"),
         ((F.col("prediction") + 1).cast("int") == F.col("level")).alias("correct"))
 
 
+def held_out_accuracy(predictions: DataFrame) -> float:
+    """The share of held-out answers whose level was predicted correctly."""
+    return predictions.filter("held_out").agg(
+        F.avg(F.col("correct").cast("double"))).first()[0]
+
+
 def answer_level_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out answers with their true and predicted quality level."""
+    """Every level-graded answer with its true and predicted quality level."""
     return train_and_predict(read_table(spark, base_dir, GENERATION_CALLS))
