@@ -148,8 +148,9 @@ def cut_pagination(cards: DataFrame, keep_repeat: bool = True) -> DataFrame:
     first_stop = F.col("_first_stop")
     kept = first_stop.isNull() | (F.col("page_seq") <= first_stop)
     if not keep_repeat:
-        kept = kept & ~((F.col("page_seq") == first_stop)
-                        & (F.col("stop_reason") == F.lit("same_names")))
+        repeat = F.coalesce((F.col("page_seq") == first_stop)
+                            & (F.col("stop_reason") == F.lit("same_names")), F.lit(False))
+        kept = kept & ~repeat
     return (marked.join(stops, "crawl_id").withColumn("kept", kept)
             .drop("_names", "_prev", "_first_stop"))
 
