@@ -78,3 +78,18 @@ def test_repeat_dropped_only_when_asked(spark):
               "cards array<struct<name:string,url:string>>, has_next boolean")
     assert c.link_list(cards).count() == 2
     assert c.link_list(cards, keep_repeat=False).filter(F.col("page_seq") == 2).count() == 0
+
+
+texts = st.text(alphabet=st.sampled_from(list(" \t\n　  \x1fab가{}%")), max_size=8)
+
+
+@SLOW
+@given(st.lists(texts, min_size=1, max_size=40))
+def test_strip_matches_python(spark, values):
+    from hanprep.functions.text import join_nonblank, strip_text
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.s for r in df.select("i", strip_text("v").alias("s")).collect()}
+    assert got == {i: v.strip() for i, v in enumerate(values)}
+    joined = spark.createDataFrame([(values,)], "items array<string>").select(
+        join_nonblank("items")).first()[0]
+    assert joined == ", ".join(v.strip() for v in values if v.strip())
