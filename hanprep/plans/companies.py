@@ -218,9 +218,10 @@ def _profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def company_code(url) -> F.Column:
-    """The last path segment of a profile URL."""
+    """The last path segment of a profile URL (query and fragment ignored)."""
     url = F.col(url) if isinstance(url, str) else url
-    return F.element_at(F.split(F.regexp_replace(url, "/+$", ""), "/"), -1)
+    path = F.regexp_replace(F.regexp_replace(url, "[?#].*$", ""), "/+$", "")
+    return F.element_at(F.split(path, "/"), -1)
 
 
 def successful(pages: DataFrame) -> DataFrame:

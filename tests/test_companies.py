@@ -264,3 +264,10 @@ def test_page_cut_inside_a_tag_drops_the_partial_tag():
     assert select_one(parse_html("<div><p><a>9,999만원</a"), "a").text() == "9,999만원"
     assert parse_html("<p>a < b and c<").text() == "a < b and c<"
     assert parse_html('<p>x<img src="/logo').text() == "x"
+
+
+def test_company_code_is_the_last_path_segment(spark):
+    df = spark.createDataFrame([("https://x.example.com/Comp/CompSummary/0012345",),
+                                ("https://x.example.com/Comp/CompSummary/G0000007/?tab=1#top",)],
+                               "url string")
+    assert [r[0] for r in df.select(c.company_code("url")).collect()] == ["0012345", "G0000007"]
