@@ -9,8 +9,9 @@ that was served again appears twice in the link list.
 Profile pages hold twelve fields of a company.  A company (the last path
 segment of the page URL) is often fetched several times; its current page is
 the latest successful fetch (status 200 with a body), ties going to the higher
-``page_id``.  The current page is chosen with a ``max_by`` aggregation, which
-combines map-side, so a company fetched very often does not overload a task.
+``page_id``.  The winner is chosen by a ``max_by`` aggregation over narrow
+columns, which combines map-side, so a company fetched very often does not
+overload a task; page bodies are joined to the winners afterwards.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from hanprep.functions.figures import korean_amount
 from hanprep.functions.text import first_token, join_nonblank, strip_text
-from hanprep.operators.ordering import number_rows
 from hanprep.operators.extract import Field, extract_cards as extract_page_cards, extract_fields
+from hanprep.operators.ordering import number_rows
 from hanprep.session import materialize, scratch_path, spread
 from hanprep.sources.files import write_csv
 from hanprep.sources.keyed import write_keyed_table
