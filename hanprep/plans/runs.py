@@ -32,7 +32,7 @@ from hanprep.plans.questions import (
     with_question,
 )
 from hanprep.session import scratch_path
-from hanprep.sources.files import run_manifest
+from hanprep.sources.files import file_uri, run_manifest
 from hanprep.sources.tables import QUESTION_BANK, read_table
 
 log = logging.getLogger(__name__)
@@ -59,17 +59,17 @@ class ResultStore:
         self.path = path.rstrip("/")
 
     def _waves(self) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop_path):
+        from pyarrow import fs as pafs
+        filesystem, root = pafs.FileSystem.from_uri(file_uri(self.path))
+        if filesystem.get_file_info(root).type == pafs.FileType.NotFound:
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
         done = []
-        for name in names:
-            marker = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/_SUCCESS")
-            if name.startswith("wave=") and fs.exists(marker):
-                done.append(name)
+        for info in filesystem.get_file_info(pafs.FileSelector(root)):
+            name = info.base_name
+            if info.type == pafs.FileType.Directory and name.startswith("wave="):
+                marker = filesystem.get_file_info(f"{info.path}/_SUCCESS")
+                if marker.type != pafs.FileType.NotFound:
+                    done.append(name)
         return sorted(done)
 
     def results(self) -> DataFrame:

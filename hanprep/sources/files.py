@@ -155,7 +155,7 @@ def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order
         pdf = pdf.sort_values(list(order_by), kind="mergesort")
         group = tuple(_plain(pdf[c].iloc[0]) for c in group_cols)
         target = f"{root}/{file_name(group)}"
-        filesystem, target_path = pafs.FileSystem.from_uri(_uri(target))
+        filesystem, target_path = pafs.FileSystem.from_uri(file_uri(target))
         written = "no"
         exists = filesystem.get_file_info(target_path).type != pafs.FileType.NotFound
         if not (skip_existing and exists):
@@ -176,7 +176,8 @@ def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order
     return df.select(*needed).groupBy(*group_cols).applyInPandas(write_group, manifest)
 
 
-def _uri(path: str) -> str:
+def file_uri(path: str) -> str:
+    """``path`` as a URI for Arrow's file systems (plain paths are local files)."""
     return path if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", path) else f"file://{path}"
 
 
