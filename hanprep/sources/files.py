@@ -178,6 +178,8 @@ def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order
 
 def file_uri(path: str) -> str:
     """``path`` as a URI for Arrow's file systems (plain paths are local files)."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
     return path if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", path) else f"file://{path}"
 
 

@@ -37,8 +37,9 @@ def spark():
     from hanprep.session import build_session
     session = build_session("local[4]", app_name="hanprep-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hanprep-test-ckpt-"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hanprep-test-ckpt-"))
     yield session
 
 
