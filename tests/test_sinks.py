@@ -114,3 +114,31 @@ def test_company_details_csv_and_rejects(spark, sf001, tmp_path):
             f for f in os.listdir(f"{out}/profiles") if f.endswith(".csv"))[0]),
             encoding="utf-8") as f:
         assert f.readline().rstrip("\n").split(",") == [BOM + "기업명"] + companies.PROFILE_HEADERS[1:]
+
+
+def test_document_folder_reader(spark, tmp_path):
+    from hanprep.sources.files import form_feed_pages, read_document_pages
+    # made-up documents; one file name does not match the pattern
+    (tmp_path / "12.txt").write_text("첫 쪽\fsecond\f\flast", encoding="utf-8")
+    (tmp_path / "7.txt").write_text("only page", encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("skip me\fplease", encoding="utf-8")
+    got = rows_of(read_document_pages(spark, str(tmp_path), form_feed_pages))
+    assert got == sorted([(12, 1, "첫 쪽"), (12, 2, "second"), (12, 3, ""), (12, 4, "last"),
+                          (7, 1, "only page")], key=repr)
+
+
+def test_question_file_loader(spark, tmp_path):
+    from hanprep.plans.questions import invalid_question_count, load_question_file
+    # made-up question file: quoted newline, braces, blank and empty cells, a repeat
+    path = tmp_path / "q.csv"
+    path.write_text(BOM + 'category,문제\nA,"두 줄\n질문"\nB,{key} %s\nC,"  "\nD,\nE,{key} %s\n',
+                    encoding="utf-8")
+    loaded = load_question_file(spark, str(path))
+    got = [(r.line_no, r.question, r.valid) for r in loaded.orderBy("line_no").collect()]
+    assert got == [(1, "두 줄\n질문", True), (2, "{key} %s", True), (3, "  ", False),
+                   (4, None, False), (5, "{key} %s", True)]
+    assert invalid_question_count(loaded) == 2
+    with pytest.raises(ValueError):
+        load_question_file(spark, str(path), column="question")
+    with pytest.raises(Exception):
+        load_question_file(spark, str(tmp_path / "missing.csv"))
