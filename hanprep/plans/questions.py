@@ -299,7 +299,8 @@ def fill(bank: DataFrame, backend, prompts: PromptSet = SHORT_PROMPTS,
 
     Round ``r`` sends the still-open slots with attempt ``r``; a failed
     feedback discards that round's answer.  Each round's results are stored
-    before the open slots are computed, so no call is repeated.
+    before the open slots are computed, so no call is repeated.  Slots still
+    open after ``max_rounds`` are reported in the log and left out.
     """
     pending = materialize(repeat(bank, n))
     filled = None
@@ -316,6 +317,9 @@ def fill(bank: DataFrame, backend, prompts: PromptSet = SHORT_PROMPTS,
                                            ["qid", "sample_idx"], "left_anti"))
         if pending.isEmpty():
             break
+    else:
+        logging.getLogger(__name__).warning(
+            "%d slots still unfilled after %d rounds", pending.count(), max_rounds)
     return filled
 
 
