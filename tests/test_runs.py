@@ -84,3 +84,16 @@ def test_single_pair_cap_default(spark, tmp_path):
     assert rows.count() <= 3 and [r.seq for r in rows.orderBy("seq").collect()] == list(
         range(1, rows.count() + 1))
     assert rows.filter(F.col("feedback") == "").count() == 0
+
+
+def test_instruction_run_builds_records_from_filled_slots(spark):
+    from hanprep.plans.datasets import INSTRUCTION
+    from hanprep.plans.runs import instruction_run
+    bank = _bank(spark, 4)
+    records = {(r.qid, r.sample_idx): r for r in instruction_run(bank, HashBackend()).collect()}
+    filled = {(r.qid, r.sample_idx): r for r in q.fill(bank, HashBackend()).collect()}
+    assert set(records) == set(filled)
+    for key, rec in records.items():
+        assert rec.instruction == INSTRUCTION
+        assert rec.input == f"질문: question {key[0]}\n답변: {filled[key].answer}"
+        assert rec.output == filled[key].feedback and rec.round == filled[key].round
