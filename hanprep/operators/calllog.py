@@ -26,11 +26,16 @@ STAGES = ("answer", "feedback")
 
 
 def distinct_calls(calls: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``call_id`` (repeated deliveries are identical copies)."""
+    """One row per ``call_id`` with the given columns.
+
+    Rows sharing a call id are identical copies of one delivery, so removing
+    whole-row repeats of the projected columns keeps each call once.  Unlike
+    dropping duplicates by id, this is a hash aggregation on the row, with no
+    sort of the log.
+    """
     if columns:
-        cols = list(dict.fromkeys(["call_id", *columns]))
-        calls = calls.select(*cols)
-    return calls.dropDuplicates(["call_id"])
+        calls = calls.select(*dict.fromkeys(["call_id", *columns]))
+    return calls.distinct()
 
 
 def _succeeded(status: Column, text: Column) -> Column:

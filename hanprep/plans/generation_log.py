@@ -55,8 +55,10 @@ def strip_text_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_summary(calls: DataFrame) -> DataFrame:
-    counts = (distinct_calls(calls, "job", "stage", "status")
-              .groupBy("job", "stage", "status").agg(F.count(F.lit(1)).alias("calls")))
+    # a call (with all its copies) lies in one group, so distinct ids per group
+    # count each call once; this stays a hash aggregation
+    counts = (calls.groupBy("job", "stage", "status")
+              .agg(F.countDistinct("call_id").alias("calls")))
     total = F.sum("calls").over(Window.partitionBy("job", "stage"))
     return counts.withColumn("share", F.col("calls") / total)
 
@@ -80,11 +82,11 @@ def late_call_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def timeline(calls: DataFrame) -> DataFrame:
-    per_run = (distinct_calls(calls, "run_id", "job", "requested_at")
-               .groupBy("run_id", "job")
+    # copies do not move a minimum or maximum; calls are counted by distinct id
+    per_run = (calls.groupBy("run_id", "job")
                .agg(F.min("requested_at").alias("started"),
                     F.max("requested_at").alias("ended"),
-                    F.count(F.lit(1)).alias("calls")))
+                    F.countDistinct("call_id").alias("calls")))
     duration = F.floor(_micros_between("started", "ended") / F.lit(1_000_000)).cast("long")
     return (per_run.withColumn("duration_s", duration)
             .withColumn("calls_per_min",
@@ -179,8 +181,7 @@ def produced_pairs(calls: DataFrame) -> DataFrame:
 def report(calls: DataFrame) -> DataFrame:
     sizes = run_sizes(calls)
     produced = produced_pairs(calls)
-    n_calls = (distinct_calls(calls, "run_id").groupBy("run_id")
-               .agg(F.count(F.lit(1)).alias("calls")))
+    n_calls = calls.groupBy("run_id").agg(F.countDistinct("call_id").alias("calls"))
     joined = (sizes.join(produced, "run_id", "left").join(n_calls, "run_id", "left")
               .withColumn("produced", F.least(F.coalesce("produced", F.lit(0)), F.col("target"))))
     return joined.select(
