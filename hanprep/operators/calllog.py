@@ -87,6 +87,29 @@ def slot_outcomes(calls: DataFrame) -> DataFrame:
             .drop(*(f"{stage}_last" for stage in STAGES)))
 
 
+def slot_success(calls: DataFrame) -> DataFrame:
+    """Per slot, whether each stage and the slot succeeded, without the texts.
+
+    For reports that only count successes.  Each row is packed into one
+    number, ``attempt * 4 + 2 * (status is ok) + (reply not blank)``; its
+    maximum per stage belongs to the highest attempt, whose two flags then
+    tell success.  Only fixed-width values are aggregated, so this stays a
+    hash aggregation with map-side combining.
+    """
+    reply_ok = F.coalesce(strip_text("reply") != F.lit(""), F.lit(False))
+    packed = (F.col("attempt").cast("long") * 4
+              + F.when(F.col("status") == F.lit("ok"), 2).otherwise(0)
+              + F.when(reply_ok, 1).otherwise(0))
+    aggs = [F.max(F.when(F.col("stage") == F.lit(stage), packed)).alias(f"_{stage}")
+            for stage in STAGES]
+    grouped = calls.groupBy("job", *SLOT_KEY).agg(*aggs)
+    for stage in STAGES:
+        grouped = grouped.withColumn(
+            f"{stage}_ok", F.coalesce(F.pmod(F.col(f"_{stage}"), F.lit(4)) == 3, F.lit(False)))
+    return (grouped.withColumn("ok", F.col("answer_ok") & F.col("feedback_ok"))
+            .drop(*(f"_{stage}" for stage in STAGES)))
+
+
 def failure_status(status: Column | str, ok: Column | str) -> Column:
     """The status to report for a failed request: 'empty' for a blank 'ok'."""
     status = F.col(status) if isinstance(status, str) else status

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from hanprep.functions.policies import target_rows
 from hanprep.functions.text import WHITESPACE, preview, strip_text
 from hanprep.operators.calllog import (
-    REQUEST_KEY, distinct_calls, failure_status, first_success_round,
-    request_outcomes as resolve_requests, slot_outcomes,
+    REQUEST_KEY, distinct_calls, failure_status, request_outcomes as resolve_requests,
+    slot_outcomes, slot_success,
 )
 from hanprep.operators.minhash import similar_pairs
 from hanprep.session import scratch_path
@@ -173,7 +173,7 @@ def plan_target(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def produced_pairs(calls: DataFrame) -> DataFrame:
     """Per run, the distinct (question, level, sample) positions that succeeded."""
-    done = slot_outcomes(calls).filter("ok")
+    done = slot_success(calls).filter("ok")
     return (done.groupBy("run_id", "qid", "level", "sample_idx").agg(F.lit(1).alias("_one"))
             .groupBy("run_id").agg(F.count(F.lit(1)).alias("produced")))
 
@@ -196,7 +196,7 @@ def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def success_rates(calls: DataFrame) -> DataFrame:
-    return (slot_outcomes(calls)
+    return (slot_success(calls)
             .groupBy("qid")
             .agg(F.count(F.lit(1)).alias("slots"),
                  F.count(F.when(F.col("ok"), 1)).alias("succeeded"))
@@ -209,7 +209,9 @@ def question_success_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def round_histogram(calls: DataFrame) -> DataFrame:
-    firsts = first_success_round(slot_outcomes(calls.filter(F.col("job") == "v1")))
+    slots = slot_success(calls.filter(F.col("job") == "v1"))
+    firsts = (slots.groupBy("run_id", "qid", "sample_idx")
+              .agg(F.min(F.when(F.col("ok"), F.col("round"))).alias("round")))
     return (firsts.withColumn("round", F.coalesce("round", F.lit(-1)))
             .groupBy("run_id", "round").agg(F.count(F.lit(1)).alias("slots")))
 
