@@ -277,13 +277,12 @@ def join_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_pages(pages: DataFrame) -> DataFrame:
     layout = Field("_layout", LAYOUT, "exists")
-    checked = extract_fields(pages, [layout], keep=["page_id", "http_status"])
+    flagged = pages.withColumn("_html_null", F.col("html").isNull())
+    checked = extract_fields(flagged, [layout], keep=["page_id", "http_status", "_html_null"])
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
               .when(F.col("_html_null"), F.lit("null_html"))
               .when(~F.col("_layout"), F.lit("no_layout")))
-    nulls = pages.select("page_id", F.col("html").isNull().alias("_html_null"))
-    return (checked.join(nulls, "page_id")
-            .select("page_id", reason.isNull().alias("usable"), reason.alias("reason")))
+    return checked.select("page_id", reason.isNull().alias("usable"), reason.alias("reason"))
 
 
 def profile_page_validation(spark: SparkSession, base_dir: str, output: str | None = None

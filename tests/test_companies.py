@@ -271,3 +271,13 @@ def test_company_code_is_the_last_path_segment(spark):
                                 ("https://x.example.com/Comp/CompSummary/G0000007/?tab=1#top",)],
                                "url string")
     assert [r[0] for r in df.select(c.company_code("url")).collect()] == ["0012345", "G0000007"]
+
+
+def test_page_validation_reasons(spark):
+    pages = spark.createDataFrame([
+        (1, "u", 404, "<p>gone</p>"), (2, "u", 200, None), (3, "u", 200, "<p>no layout</p>"),
+        (4, "u", 200, '<div id="contents2"><div class="corp_info_baseinfo"></div></div>'),
+        (5, "u", 500, None)], "page_id long, url string, http_status int, html string")
+    got = {r.page_id: (r.usable, r.reason) for r in c.validate_pages(pages).collect()}
+    assert got == {1: (False, "status"), 2: (False, "null_html"), 3: (False, "no_layout"),
+                   4: (True, None), 5: (False, "status")}
