@@ -448,12 +448,20 @@ def link_profiles(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFr
     ('failed_page') or a page whose extraction failed ('extract_error').
     """
     linked = links.withColumn("_url", strip_text("url"))
-    current = current_pages(pages, key="url")
+    success = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    # one aggregation per stored url: its latest successful page (null when no
+    # fetch succeeded); both uses below read the same shuffle
+    per_url = (pages.groupBy("url")
+               .agg(F.max_by("page_id", F.when(success, F.struct("fetched_at", "page_id")))
+                    .alias("_winner")))
+    current = (pages.join(per_url.filter(F.col("_winner").isNotNull())
+                          .withColumnRenamed("_winner", "page_id"), ["url", "page_id"])
+               .select("url", "page_id", "fetched_at", "html"))
     profiles = (profile_fields(current, PROFILE_COLUMNS, ["url", "page_id"], error_col="_error")
                 .withColumnRenamed("url", "_url"))
-    known = pages.select(F.col("url").alias("_url")).distinct().withColumn("_known", F.lit(True))
-    joined = (linked.join(profiles, "_url", "left")
-              .join(known, "_url", "left"))
+    known = per_url.select(F.col("url").alias("_url"), "_winner", F.lit(True).alias("_known"))
+    joined = (linked.join(known, "_url", "left")
+              .join(profiles, "_url", "left"))
     extracted = F.col("page_id").isNotNull() & F.col("_error").isNull()
     good = joined.filter(extracted).select(
         "list_id", "line_no", "page_id", "name", *PROFILE_COLUMNS)
