@@ -3,7 +3,7 @@
 import pytest
 
 from hanprep.plans import datasets, generation_log as gl
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, rows_of
 
 CASES = [
     (gl.request_outcomes, gl.REQUEST_OUTCOMES_SQL),
@@ -48,3 +48,13 @@ def test_latency_quantiles_within_rank_error(spark, sf001, duck_sf001):
             assert ranks, f"{v} not a latency of {job}/{stage}"
             best = min(abs(r - q * n) for r in ranks)
             assert best <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_packed_success_agrees_with_full_resolution(spark, scale):
+    from hanprep.operators.calllog import SLOT_KEY, slot_outcomes, slot_success
+    from hanprep.sources.tables import read_table
+    from tests.conftest import data_dir
+    calls = read_table(spark, data_dir(scale), "generation_calls")
+    cols = ["job", *SLOT_KEY, "answer_ok", "feedback_ok", "ok"]
+    assert rows_of(slot_success(calls).select(*cols)) == rows_of(slot_outcomes(calls).select(*cols))
