@@ -451,8 +451,10 @@ def link_profiles(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFr
     success = (F.col("http_status") == 200) & F.col("html").isNotNull()
     # one aggregation per stored url: its latest successful page (null when no
     # fetch succeeded); both uses below read the same shuffle
-    per_url = (pages.groupBy("url")
-               .agg(F.max_by("page_id", F.when(success, F.struct("fetched_at", "page_id")))
+    # the success flag is computed first, so page bodies never reach the sort
+    per_url = (pages.select("url", "page_id", "fetched_at", success.alias("_ok"))
+               .groupBy("url")
+               .agg(F.max_by("page_id", F.when(F.col("_ok"), F.struct("fetched_at", "page_id")))
                     .alias("_winner")))
     current = (pages.join(per_url.filter(F.col("_winner").isNotNull())
                           .withColumnRenamed("_winner", "page_id"), ["url", "page_id"])
