@@ -319,9 +319,10 @@ def merge_profiles(table: DataFrame | None, pages: DataFrame) -> DataFrame:
     return both.groupBy("company_code").agg(latest.alias("r")).select("company_code", "r.*")
 
 
-def profile_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed company table after merging every stored profile page."""
-    path = scratch_path(spark, "companies")
+def profile_upsert(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The keyed company table after merging every stored profile page, written
+    to ``output`` (default: a new folder in the shared checkpoint folder)."""
+    path = output or scratch_path(spark, "companies")
     write_keyed_table(merge_profiles(None, _profiles(spark, base_dir)), path, "company_code")
     return spark.read.parquet(path)
 

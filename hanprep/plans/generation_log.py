@@ -413,9 +413,11 @@ def compact_calls(calls: DataFrame, path: str, files_per_day: int = 4) -> None:
      .partitionBy("day").parquet(path))
 
 
-def call_log_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The call log without repeated deliveries, written by day and read back."""
-    path = scratch_path(spark, "call-log")
+def call_log_compaction(spark: SparkSession, base_dir: str, output: str | None = None
+                        ) -> DataFrame:
+    """The call log without repeated deliveries, written by day to ``output``
+    (default: a new folder in the shared checkpoint folder) and read back."""
+    path = output or scratch_path(spark, "call-log")
     compact_calls(_calls(spark, base_dir), path)
     return spark.read.parquet(path).select(*CALL_COLUMNS, "day")
 

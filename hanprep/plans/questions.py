@@ -163,9 +163,11 @@ def merge_bank(table: DataFrame | None, bank: DataFrame) -> DataFrame:
         F.min("first_added").alias("first_added"))
 
 
-def question_bank_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The canonical question bank keyed by normalised text, written and read back."""
-    path = scratch_path(spark, "question-bank")
+def question_bank_merge(spark: SparkSession, base_dir: str, output: str | None = None
+                        ) -> DataFrame:
+    """The canonical question bank keyed by normalised text, written to ``output``
+    (default: a new folder in the shared checkpoint folder) and read back."""
+    path = output or scratch_path(spark, "question-bank")
     write_keyed_table(merge_bank(None, _bank(spark, base_dir)), path, "norm_key")
     return spark.read.parquet(path)
 

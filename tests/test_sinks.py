@@ -142,3 +142,15 @@ def test_question_file_loader(spark, tmp_path):
         load_question_file(spark, str(path), column="question")
     with pytest.raises(Exception):
         load_question_file(spark, str(tmp_path / "missing.csv"))
+
+
+def test_compaction_is_idempotent(spark, sf001, tmp_path):
+    from hanprep.plans import generation_log as gl
+    from hanprep.sources.tables import read_table
+    out = str(tmp_path / "log")
+    first = rows_of(gl.call_log_compaction(spark, sf001, output=out))
+    gl.compact_calls(read_table(spark, sf001, "generation_calls"), out)  # run again in place
+    again = rows_of(spark.read.parquet(out).select(*gl.CALL_COLUMNS, "day"))
+    assert first == again
+    days = [d for d in os.listdir(out) if d.startswith("day=")]
+    assert days and len(days) == len({r[-1] for r in first})
