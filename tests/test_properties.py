@@ -93,3 +93,16 @@ def test_strip_matches_python(spark, values):
     joined = spark.createDataFrame([(values,)], "items array<string>").select(
         join_nonblank("items")).first()[0]
     assert joined == ", ".join(v.strip() for v in values if v.strip())
+
+
+@SLOW
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab가 {}%s\n")), max_size=10),
+                min_size=1, max_size=20), st.integers(1, 4))
+def test_render_prompt_matches_format(spark, questions, level):
+    from hanprep.functions.prompts import render_prompt
+    template = "L{level} Q: {question}"
+    df = spark.createDataFrame([(i, q, level) for i, q in enumerate(questions)],
+                               "i int, question string, level int")
+    got = {r.i: r.p for r in df.select("i", render_prompt(
+        template, level="level", question="question").alias("p")).collect()}
+    assert got == {i: template.format(level=level, question=q) for i, q in enumerate(questions)}
