@@ -24,6 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hanprep.llm.hashing import KeyIndex
 from hanprep.llm.segments import SegmentEncoder, text_groups
 from hanprep.sources.tables import read_table
 
@@ -31,42 +32,6 @@ SPACE = "▁"
 NO_PAIR = np.int32(2**31 - 1)
 
 
-class PairIndex:
-    """Finds the places of 64-bit keys in an array by multiplicative hashing.
-
-    Keys that share a slot move on to a further, smaller table.
-    """
-
-    def __init__(self, keys: np.ndarray) -> None:
-        self._keys = np.append(keys, -1)
-        self._tables: list[tuple[np.uint64, np.uint64, np.ndarray]] = []
-        left, factor, bits = np.arange(len(keys)), 0x9E3779B97F4A7C15, 21
-        while len(left):
-            multiplier, shift = np.uint64(factor), np.uint64(64 - bits)
-            slot = (keys[left].astype(np.uint64) * multiplier) >> shift
-            table = np.full(1 << bits, len(keys), np.int32)
-            table[slot] = left
-            self._tables.append((multiplier, shift, table))
-            left = left[table[slot] != left]
-            factor, bits = (factor * 0xBF58476D1CE4E5B9 | 1) % 2**64, 16
-
-    def find(self, wanted: np.ndarray) -> np.ndarray:
-        """Places of the keys; the number of keys stands for an unknown one."""
-        missing = len(self._keys) - 1
-        found = np.full(len(wanted), missing, np.int32)
-        open_, keys = slice(None), wanted
-        for multiplier, shift, table in self._tables:
-            at = table[(keys.astype(np.uint64) * multiplier) >> shift]
-            same = self._keys[at] == keys
-            found[open_] = np.where(same, at, missing)
-            # An empty slot settles that the key is unknown.
-            more = np.flatnonzero(~same & (at != missing))
-            open_, keys = (more if isinstance(open_, slice) else open_[more]), keys[more]
-            if not len(keys):
-                break
-        return found
-
-
 class MergeTable:
     """A model's pieces as arrays: symbols of characters, and ranked pairs."""
 
@@ -103,7 +68,7 @@ class MergeTable:
         self.keys = np.array(sorted(pairs), np.int64)
         self.ranks = np.array([pairs[k][0] for k in self.keys.tolist()] + [NO_PAIR], np.int32)
         self.merged = np.array([pairs[k][1] for k in self.keys.tolist()] + [-1], np.int32)
-        self.index = PairIndex(self.keys)
+        self.index = KeyIndex(self.keys)
         # A rank is steady if no pair made with its pieces is as good or better.
         best = np.full(size + 0x110000, NO_PAIR, np.int32)
         for side in (self.keys >> 32, self.keys & 0xFFFFFFFF):
