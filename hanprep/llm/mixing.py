@@ -103,7 +103,7 @@ def _cut(rows: DataFrame, quotas: DataFrame) -> DataFrame:
                                       .alias("left")), "bucket").alias("at"))
                .select("source_key", F.col("at.bucket").alias("last_bucket"), "at.left"))
     in_order = Window.partitionBy("source_key").orderBy("rank")
-    last = (rows.join(reached, "source_key").filter(F.col("bucket") == F.col("last_bucket"))
+    last = (rows.join(reached.withColumnRenamed("last_bucket", "bucket"), ["source_key", "bucket"])
             .withColumn("sum", F.sum("size").over(in_order))
             .filter(F.col("sum") - F.col("size") / 2 <= F.col("left"))
             .groupBy("source_key").agg(F.max("rank").alias("last_rank")))
