@@ -10,11 +10,14 @@ _BASE = 0xD6E8FEB86659FD93
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others (the splitmix64 finaliser)."""
-    with np.errstate(over="ignore"):
-        x = values.astype(np.uint64) + np.uint64(_STEP)
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = values.astype(np.uint64)
+    x += np.uint64(_STEP)
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 BYTE_VALUES = mix(np.arange(256))

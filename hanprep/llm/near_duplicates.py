@@ -9,8 +9,8 @@ signing takes little more than reading.
 
 Texts whose signatures agree in a band are compared exactly.  A band may hold
 very many near copies, so its texts are first compared with one of them only.
-After that, texts of a band that are still in different classes are compared
-pairwise, so no link between different texts is lost.
+After that, texts of a band that are still in different classes are all
+compared with each other, so no link between different texts is lost.
 
 Defined cases: texts without a word, and null texts, are in no class with
 others; equal texts are in one class; a class is named after its smallest
@@ -29,36 +29,47 @@ from pyspark.sql import functions as F
 
 from hanprep.llm.components import connected_components
 from hanprep.llm.hashing import mix
+from hanprep.llm.vectors import pack_number
 from hanprep.llm.words import text_shingles
 from hanprep.session import materialize, scratch_path
 from hanprep.sources.tables import read_table
 
 SIMILARITY = 0.8
-BANDS, ROWS = 20, 5
-# Pairwise comparison begins once it takes at most this many pairs for each
-# text of the undecided bands, or once comparing with one text finds nothing.
-PAIRS_PER_TEXT = 4
+BANDS, ROWS = 25, 7
+PACK_TEXTS = 256
+COLUMNS = 8192
 
 
 def dart_signature(units: np.ndarray, size: int) -> np.ndarray:
-    """The first dart of each of ``size`` coordinates over units of weight."""
+    """The first dart of each of ``size`` coordinates over units of weight.
+
+    Time is cut into spans of length 1, in each of which darts arrive on a unit
+    on their own, so that all units and spans are drawn together.
+    """
     # Enough time for all coordinates to be hit in most cases; else twice that.
     horizon = (size * math.log(size) + 2 * size) / len(units)
     while True:
-        time, alive, k = np.zeros(len(units)), units, 0
-        times, darts = [], []
+        spans = math.ceil(horizon)
+        start = np.repeat(np.arange(spans, dtype=np.float64), len(units))
+        alive = np.tile(units, spans)
+        if spans > 1:
+            alive = mix(alive + start.astype(np.uint64))
+        else:
+            alive = mix(alive)
+        time, times, darts, k = start, [], [], 0
         while len(alive):
-            draw = mix(alive + np.uint64(2 * k + 1))
-            time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53)
-            hit = time < horizon
-            time, alive = time[hit], alive[hit]
-            times.append(time)
-            darts.append(mix(alive + np.uint64(2 * k + 2)))
             k += 1
-        late_first = np.argsort(-np.concatenate(times), kind="stable")
+            dart = mix(alive + np.uint64(k))
+            # The upper bits of a dart are its time, the lower ones its coordinate.
+            time = time - np.log(((dart >> np.uint64(24)).astype(np.float64) + 0.5) / 2.0**40)
+            hit = np.flatnonzero(time < np.minimum(start + 1, horizon))
+            time, start, alive = time[hit], start[hit], alive[hit]
+            times.append(time)
+            darts.append(dart[hit])
+        late_first = np.argsort(-np.concatenate(times))
         dart = np.concatenate(darts)[late_first]
         signature, found = np.zeros(size, np.uint64), np.zeros(size, bool)
-        coordinate = (dart % np.uint64(size)).astype(np.int64)
+        coordinate = (dart & np.uint64(0xFFFFFF)).astype(np.int64) % size
         signature[coordinate] = dart  # the earliest is written last and stays
         found[coordinate] = True
         if found.all():
@@ -89,33 +100,102 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_key", "bands"])
 
 
+def _short_units(text: str) -> bytes:
+    """A text's word runs as sorted 32-bit hashes, which suffice to compare two texts."""
+    return np.unique((text_shingles(text) >> np.uint64(32)).astype(np.uint32)).tobytes()
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([batch.column(0), pa.array([_short_units(t.as_py()) for t in batch.column(1)],
+                                                         pa.binary())], names=["text_key", "units"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose texts are similar enough."""
-    last, units = None, np.zeros(0, np.uint64)
     for batch in batches:
         keep = []
-        for first, second in zip(batch.column(2), batch.column(3)):
-            text = first.as_py()
-            if text != last:  # rows that share a first text often come together
-                last, units = text, text_shingles(text)
-            other = text_shingles(second.as_py())
-            shared = len(np.intersect1d(units, other, assume_unique=True))
-            keep.append(shared >= SIMILARITY * (len(units) + len(other) - shared))
+        for first, second in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            one, other = (np.frombuffer(x, np.uint32) for x in (first, second))
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            keep.append(shared >= SIMILARITY * (len(one) + len(other) - shared))
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _shared_units(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """How many units each text of one list shares with each of the other."""
+    flat = [np.concatenate(side) for side in (one, other)]
+    rows = [np.repeat(np.arange(len(side)), [len(u) for u in side]) for side in (one, other)]
+    common = np.intersect1d(*flat)
+    total = np.zeros((len(one), len(other)), np.float32)
+    for start in range(0, len(common), COLUMNS):
+        part, sides = common[start:start + COLUMNS], []
+        for values, row, side in zip(flat, rows, (one, other)):
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            here = part[at] == values
+            sides.append(np.zeros((len(side), len(part)), np.float32))
+            sides[-1][row[here], at[here]] = 1
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def _compare_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the texts of two packs across classes; return linked classes once each."""
+    for batch in batches:
+        for packs in zip(*batch.columns):
+            sides = [([t["class_key"] for t in pack], [np.frombuffer(t["units"], np.uint32) for t in pack])
+                     for pack in (p.as_py() for p in packs)]
+            names, codes = np.unique(np.array([c.hex() for c in sides[0][0] + sides[1][0]]), return_inverse=True)
+            most = np.bincount(codes).argmax()
+            code = np.split(codes, [len(sides[0][0])])
+            linked = set()
+            # Texts of the largest class aren't compared with each other.
+            for mine, theirs in ((code[0] != most, code[1] >= 0), (code[0] == most, code[1] != most)):
+                rows, columns = np.flatnonzero(mine), np.flatnonzero(theirs)
+                if not len(rows) or not len(columns):
+                    continue
+                one, other = [sides[0][1][i] for i in rows], [sides[1][1][i] for i in columns]
+                shared = _shared_units(one, other)
+                union = np.add.outer([len(u) for u in one], [len(u) for u in other]) - shared
+                x, y = np.nonzero(shared >= SIMILARITY * union)
+                linked.update(zip(code[0][rows[x]].tolist(), code[1][columns[y]].tolist()))
+            pairs = [(bytes.fromhex(names[a]), bytes.fromhex(names[b])) for a, b in linked if a != b]
+            yield pa.record_batch([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)],
+                                  names=["class_a", "class_b"])
+
+
 def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("binary")))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Check pairs ``a``, ``b`` of text keys on their whole texts."""
-    sides = (pairs.join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
-             .join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
-             .select("a", "b", "text_a", "text_b"))
+    """Check pairs ``a``, ``b`` of text keys on their whole sets of word runs."""
+    sides = (pairs.join(texts.select(F.col("text_key").alias("b"), F.col("units").alias("units_b")), "b")
+             .join(texts.select(F.col("text_key").alias("a"), F.col("units").alias("units_a")), "a")
+             .select("a", "b", "units_a", "units_b"))
     return materialize(sides.mapInArrow(_compare, "a binary, b binary"))
 
 
+def _link_packs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Link classes by comparing all texts that bands hold together, directly or in turn.
+
+    ``members`` has ``band``, ``text_key`` and ``class_key``.  Texts go in packs
+    of bounded size, and each pack meets those of its family.
+    """
+    least = members.groupBy("band").agg(F.min("text_key").alias("least"))
+    family = connected_components(members.join(least, "band").select("text_key", "least"))
+    family = family.select(F.col("node").alias("text_key"), F.col("component").alias("family"))
+    sizes = family.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+    packs = materialize(
+        members.select("text_key", "class_key").distinct().join(family, "text_key").join(sizes, "family")
+        .join(texts, "text_key")
+        .groupBy("family", pack_number(F.col("text_key"), F.col("n"), PACK_TEXTS).alias("pack"))
+        .agg(F.collect_list(F.struct("class_key", "units")).alias("texts")))
+    others = packs.select("family", F.col("pack").alias("pack_2"), F.col("texts").alias("texts_2"))
+    return materialize(packs.join(others, "family").filter("pack <= pack_2").select("texts", "texts_2")
+                       .mapInArrow(_compare_packs, "class_a binary, class_b binary"))
+
+
 def text_classes(docs: DataFrame) -> DataFrame:
     """Find which texts of ``docs`` (``doc_id``, ``text``) are near copies.
 
@@ -137,51 +217,44 @@ def text_classes(docs: DataFrame) -> DataFrame:
     compared = members.select("text_key").distinct().join(firsts, "text_key")
     path = scratch_path(docs.sparkSession, "compared-texts")
     (keyed.join(compared, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
-     .select("text_key", "text").write.option("compression", "zstd").parquet(path))
+     .select("text_key", "text").mapInArrow(_measure, "text_key binary, units binary")
+     .write.option("compression", "none").parquet(path))
     whole = docs.sparkSession.read.parquet(path)
-    links = tested = None
-    classes = members.select("text_key", F.col("text_key").alias("class_key")).distinct()
-    for turn in range(1000):
-        sorted_in = members.join(classes, "text_key")
-        sizes = sorted_in.groupBy("band", "class_key").count()
-        open_bands = materialize(sizes.groupBy("band").agg(
-            F.count(F.lit(1)).alias("classes"), F.sum("count").alias("texts"),
-            F.sum(F.col("count") * F.col("count")).alias("within"),
-            F.min(F.struct(F.xxhash64(F.lit(turn), "class_key"), "class_key")).alias("least"))
-            .filter("classes > 1"))
-        if not (undecided := open_bands.agg(
-                F.sum("texts"), F.sum((F.col("texts") * F.col("texts") - F.col("within")) / 2)
-                ).first())[0]:
+    classes = materialize(compared.select("text_key", F.col("text_key").alias("class_key")))
+    before, turn = float("inf"), 0
+    while True:
+        sorted_in = materialize(members.join(classes, "text_key"))
+        bands = (sorted_in.groupBy("band", "class_key").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("band").agg(F.count(F.lit(1)).alias("classes"),
+                                      ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
+                 .filter("classes > 1"))
+        open_bands = materialize(bands)
+        left = open_bands.agg(F.sum("pairs")).first()[0] or 0
+        if not left:
             break
         rest = sorted_in.join(open_bands.select("band"), "band")
-        last = undecided[1] <= PAIRS_PER_TEXT * undecided[0] or (turn > 0 and not found)
+        # One text of each band goes on standing for it while that at least
+        # halves the pairs left; then all of these are compared, pack by pack.
+        last = left > before / 2
         if last:
-            left, right = (rest.select("band", F.col("text_key").alias(k), F.col("class_key").alias(f"class_{k}"))
-                           for k in ("a", "b"))
-            pairs = left.join(right, "band").filter("a < b AND class_a != class_b")
+            linked = _link_packs(rest, whole)
         else:
-            pivots = rest.groupBy("band").agg(F.min(F.struct(
-                F.xxhash64(F.lit(turn), "text_key").alias("place"), F.col("text_key").alias("pivot"),
-                F.col("class_key").alias("pivot_class"))).alias("p")).select("band", "p.*")
-            pairs = (rest.join(pivots, "band").filter("class_key != pivot_class")
-                     .select(F.least("text_key", "pivot").alias("a"),
-                             F.greatest("text_key", "pivot").alias("b")))
-        pairs = pairs.select("a", "b").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        new = _similar(pairs, whole)
-        found = not new.isEmpty()
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = new if links is None else links.unionByName(new)
-        if found:
-            groups = connected_components(links)
-            classes = materialize(
-                firsts.select("text_key").join(groups.withColumnRenamed("node", "text_key"),
-                                               "text_key", "left")
-                .select("text_key", F.coalesce("component", "text_key").alias("class_key")))
+            chosen = F.struct(F.xxhash64(F.lit(turn), "band", "text_key").alias("place"),
+                              F.col("text_key").alias("b"), F.col("class_key").alias("class_b"))
+            pivots = rest.groupBy("band").agg(F.min(chosen).alias("pivot")).select("band", "pivot.*")
+            pairs = materialize(rest.join(pivots, "band").filter("class_key != class_b")
+                                .select(F.least("text_key", "b").alias("a"), F.greatest("text_key", "b").alias("b"))
+                                .distinct())
+            linked = (_similar(pairs, whole)
+                      .join(classes.select(F.col("text_key").alias("a"), F.col("class_key").alias("class_a")), "a")
+                      .join(classes.select(F.col("text_key").alias("b"), F.col("class_key").alias("class_b")), "b")
+                      .select("class_a", "class_b"))
+        merged = connected_components(linked)
+        classes = materialize(classes.join(merged.withColumnRenamed("node", "class_key"), "class_key", "left")
+                              .select("text_key", F.coalesce("component", "class_key").alias("class_key")))
         if last:
             break
+        before, turn = left, turn + 1
     return firsts.join(classes, "text_key", "left").select(
         "text_key", "first_id", F.coalesce("class_key", "text_key").alias("class_key"))
 
