@@ -15,8 +15,8 @@ from hanprep.llm.hashing import PieceHasher, mix
 
 # Python's memory for one task stays bounded: texts are encoded in groups of
 # about this many characters, and known segments are forgotten beyond a number.
-GROUP_CHARACTERS = 4_000_000
-KNOWN_SEGMENTS = 2_000_000
+GROUP_CHARACTERS = 1_000_000
+KNOWN_SEGMENTS = 1_000_000
 TABLE_BITS = (22, 20, 18, 16)
 
 

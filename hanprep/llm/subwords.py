@@ -181,7 +181,7 @@ def _encoding(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = SubwordTokenizer(model)
         for batch in batches:
-            for start, texts in text_groups(batch.column(1).to_pylist()):
+            for start, texts in text_groups(t.as_py() for t in batch.column(1)):
                 ids, lengths = tokenizer.encode(texts)
                 bounds = np.r_[0, np.cumsum(lengths)].astype(np.int32)
                 yield pa.record_batch(

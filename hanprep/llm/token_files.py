@@ -102,7 +102,7 @@ def _encoding(definition: str,
         encode, place = segment_tokenizer(definition), 0
         file_no = TaskContext.get().partitionId()
         for batch in batches:
-            for start, texts in text_groups(batch.column(1).to_pylist()):
+            for start, texts in text_groups(t.as_py() for t in batch.column(1)):
                 ids, lengths = encode(texts)
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 bounds = np.r_[0, np.cumsum(lengths + 1)]
