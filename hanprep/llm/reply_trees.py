@@ -24,7 +24,6 @@ from hanprep.session import materialize
 
 END = "</turn>\n"
 TRAINED_ROLE = "assistant"
-LONGEST_PATH_BITS = 40
 
 
 def escape_text(text: Column) -> Column:
@@ -53,7 +52,8 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     up = materialize(nodes.join(nodes.select(F.col("node").alias("up")), "up").select("node", "up"))
     paths = (nodes.join(up.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
              .select(F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("above")))
-    for bit in range(LONGEST_PATH_BITS):
+    # No path is longer than the table, so a rest after that many steps is a circle.
+    for bit in range(messages.count().bit_length() + 1):
         if up.isEmpty():
             return paths
         further = (paths.join(up, "node")
