@@ -15,7 +15,6 @@ sequential scripts did, but in waves of Spark jobs:
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +34,6 @@ from hanprep.session import scratch_path
 from hanprep.sources.files import file_uri, run_manifest
 from hanprep.sources.tables import QUESTION_BANK, read_table
 
-log = logging.getLogger(__name__)
 
 RESULT_SCHEMA = StructType([
     StructField("qid", LongType()), StructField("level", IntegerType()),
@@ -183,23 +181,20 @@ def instruction_run(bank: DataFrame, backend, prompts: PromptSet = SHORT_PROMPTS
 
 
 def levelled_generation_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A capped level-graded run over the question bank with the test backend,
+    """A level-graded run over the whole question bank with the test backend,
     its results stored and its batch files written under the shared folder."""
     bank = read_table(spark, base_dir, QUESTION_BANK)
     root = scratch_path(spark, "levelled-run")
-    n = with_question(bank).count()
-    rows = levelled_run(bank, HashBackend(), f"{root}/results", cap=target_rows_py("v3", n))
+    rows = levelled_run(bank, HashBackend(), f"{root}/results")
     run_manifest(write_feedback_batches(rows.withColumn("run_id", F.lit(0).cast("long")),
                                         f"{root}/files", resume=True))
-    log.info("level-graded run: %d questions, cap %d", n, target_rows_py("v3", n))
     return rows
 
 
 # ---------------------------------------------------------------- DuckDB statements
-# With the test backend and the cap of 4n (or 1,096), the run keeps every pair.
+# With the test backend, the run keeps every pair.
 LEVELLED_RUN_SQL = f"""WITH p AS ({LEVELLED_STUB_SQL}),
-n AS (SELECT count(*) AS n FROM question_bank WHERE question IS NOT NULL),
 k AS (SELECT row_number() OVER (ORDER BY qid, level) AS seq, * FROM p)
 SELECT seq::INT AS seq, ((seq - 1) // 200 + 1)::INT AS batch_no, qid, level, question,
        answer, feedback
-FROM k, n WHERE seq <= CASE WHEN n < 1096 THEN 4 * n ELSE 1096 END"""
+FROM k"""

@@ -89,27 +89,34 @@ def json_array_text(records: list[dict], indent: int) -> str:
     return json.dumps(records, ensure_ascii=False, indent=indent)
 
 
-def write_json_arrays(df: DataFrame, path: str, order_by: Sequence[str],
-                      keys: dict[str, str], indent: int = 2, files: int = 1) -> None:
-    """Write records as JSON arrays, ordered by ``order_by`` across ``files`` files.
+def write_json_array(df: DataFrame, path: str, order_by: Sequence[str], keys: dict[str, str],
+                     indent: int = 2) -> None:
+    """Write all records as one JSON array in ordered part files.
 
-    ``keys`` maps columns to output keys, in output order.  Rows are range
-    partitioned on the ordering, so file ``k`` holds the ``k``-th slice; each
-    file is one complete array.
+    ``keys`` maps columns to output keys, in output order.  The part files,
+    joined in name order, are the array: rows are range-partitioned on the
+    ordering (which must be unique) and streamed, so no task holds the array.
     """
     columns = list(keys)
-    ordered = (df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
-               .select(*columns))
+    last = df.orderBy(*[F.col(c).desc_nulls_last() for c in order_by]).select(*order_by).first()
+    is_last = F.lit(True)
+    for name in order_by:
+        is_last = is_last & F.col(name).eqNullSafe(F.lit(last[name] if last else None))
+    ordered = (df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_by])
+               .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by])
+               .select(*columns, is_last.alias("_last")))
 
     def frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records: list[dict] = []
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                records.append({keys[c]: _plain(v) for c, v in zip(columns, row)})
-        if records:
-            yield pd.DataFrame({"value": [json_array_text(records, indent)]})
-
-    (ordered.mapInPandas(frame, "value string")
+            lines = []
+            for *values, closing in batch.itertuples(index=False):
+                record = {keys[c]: _plain(v) for c, v in zip(columns, values)}
+                text = json_array_text([record], indent)[2:-2]  # without the brackets' lines
+                lines.append(text + ("\n]" if closing else ","))
+            yield pd.DataFrame({"value": lines})
+
+    opening = df.sparkSession.createDataFrame([("[" if last else "[]",)], "value string").coalesce(1)
+    (opening.union(ordered.mapInPandas(frame, "value string"))
      .write.mode("errorifexists").option("lineSep", "\n").text(path))
 
 
@@ -130,14 +137,14 @@ def run_manifest(manifest: DataFrame) -> None:
 
 def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order_by: Sequence[str],
                       keys: dict[str, str], file_name: Callable[[tuple], str],
-                      indent: int = 4, skip_existing: bool = False) -> DataFrame:
+                      indent: int = 4, keep_unchanged: bool = False) -> DataFrame:
     """Write one JSON-array file per group, named by ``file_name(group values)``.
 
     Groups must be small (for example batches of 200 rows): each is formatted
     and written by one task with Arrow's file system, to a temporary name
     first and then moved into place, so a retried task rewrites the same file.
-    With ``skip_existing`` a file already present is left as it is, which lets
-    a stopped job resume.  Returns a manifest: the group values, the number of
+    With ``keep_unchanged`` a file that already has its group's content is left as
+    it is; one from before rows were added is rewritten.  Returns a manifest: the group values, the number of
     records and whether the file was written in this run.  The files are
     written when the manifest is computed (``run_manifest`` does only that).
     """
@@ -156,18 +163,19 @@ def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order
         group = tuple(_plain(pdf[c].iloc[0]) for c in group_cols)
         target = f"{root}/{file_name(group)}"
         filesystem, target_path = pafs.FileSystem.from_uri(file_uri(target))
-        written = "no"
-        exists = filesystem.get_file_info(target_path).type != pafs.FileType.NotFound
-        if not (skip_existing and exists):
-            records = [{keys[c]: _plain(v) for c, v in zip(columns, row)}
-                       for row in pdf[columns].itertuples(index=False)]
-            parent = target_path.rsplit("/", 1)[0]
-            filesystem.create_dir(parent, recursive=True)
+        records = [{keys[c]: _plain(v) for c, v in zip(columns, row)}
+                   for row in pdf[columns].itertuples(index=False)]
+        content = json_array_text(records, indent).encode("utf-8")
+        written = "yes"
+        if keep_unchanged and filesystem.get_file_info(target_path).type != pafs.FileType.NotFound:
+            with filesystem.open_input_file(target_path) as stored:
+                written = "no" if stored.read() == content else "yes"
+        if written == "yes":
+            filesystem.create_dir(target_path.rsplit("/", 1)[0], recursive=True)
             temp = f"{target_path}.tmp-{abs(hash(group))}"
             with filesystem.open_output_stream(temp) as out:
-                out.write(json_array_text(records, indent).encode("utf-8"))
+                out.write(content)
             filesystem.move(temp, target_path)
-            written = "yes"
         row = {c: [v] for c, v in zip(group_cols, group)}
         row.update(records=[len(pdf)], file=[target], written=[written])
         return pd.DataFrame(row)

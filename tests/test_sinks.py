@@ -6,7 +6,7 @@ import os
 import pytest
 
 from hanprep.plans import datasets
-from hanprep.sources.files import BOM, read_csv_strings, write_csv, write_json_arrays
+from hanprep.sources.files import BOM, read_csv_strings, write_csv, write_json_array
 from tests.conftest import rows_of
 
 
@@ -24,17 +24,6 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
     assert rows_of(back) == sorted(rows, key=repr)
 
 
-def test_json_array_file(spark, tmp_path):
-    df = spark.createDataFrame([(2, "나"), (1, "가")], "k long, v string")
-    path = str(tmp_path / "arr")
-    write_json_arrays(df, path, ["k"], {"k": "key", "v": "값"}, indent=2)
-    texts = [open(os.path.join(path, f), encoding="utf-8").read()
-             for f in sorted(os.listdir(path)) if f.startswith("part-")]
-    assert [json.loads(t) for t in texts if t.strip()] == [[{"key": 1, "값": "가"},
-                                                           {"key": 2, "값": "나"}]]
-    assert "가" in "".join(texts)
-
-
 @pytest.mark.parametrize("n,files", [(0, 0), (200, 1), (201, 2), (1096, 6)])
 def test_batch_files(spark, tmp_path, n, files):
     from pyspark.sql import functions as F
@@ -70,11 +59,20 @@ def _json_files(root):
     return out
 
 
+def _joined_parts(root):
+    """The part files' texts in name order, and how many of them have any."""
+    texts = []
+    for name in sorted(n for n in os.listdir(root) if n.startswith("part-")):
+        with open(os.path.join(root, name), encoding="utf-8") as f:
+            texts.append(f.read())
+    return "".join(texts), sum(map(bool, texts))
+
+
 def test_instruction_dataset_writes_one_ordered_array(spark, sf001, tmp_path):
     out = str(tmp_path / "instr")
     rows = datasets.instruction_dataset(spark, sf001, output=out)
-    arrays = list(_json_files(out).values())
-    assert len(arrays) == 1 and len(arrays[0]) == rows.count()
+    arrays = [json.loads(_joined_parts(out)[0])]
+    assert len(arrays[0]) == rows.count()
     want = [r.input for r in rows.orderBy("run_id", "qid", "sample_idx").collect()]
     assert [rec["input"] for rec in arrays[0]] == want
     assert list(arrays[0][0]) == ["instruction", "input", "output"]
@@ -154,3 +152,30 @@ def test_compaction_is_idempotent(spark, sf001, tmp_path):
     assert first == again
     days = [d for d in os.listdir(out) if d.startswith("day=")]
     assert days and len(days) == len({r[-1] for r in first})
+
+
+def test_json_array_is_the_same_from_several_files(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id", "concat('줄 ', id) AS text")
+    for n in (500, 1, 0):
+        out = str(tmp_path / f"array-{n}")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            write_json_array(rows.filter(f"id < {n}"), out, ["id"], {"id": "번호", "text": "text"})
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        text, files = _joined_parts(out)
+        expected = [{"번호": i, "text": f"줄 {i}"} for i in range(n)]
+        assert text == json.dumps(expected, ensure_ascii=False, indent=2) + "\n"
+        assert files > 2 or n < 500
+
+
+def test_resumed_batches_take_up_added_rows(spark, tmp_path):
+    # made-up dataset rows
+    rows = spark.range(1, 151).selectExpr("1L AS run_id", "1 AS batch_no", "int(id) AS seq", "1 AS level",
+                                          "'q' AS question", "'a' AS answer", "concat('f', id) AS feedback")
+    out = str(tmp_path / "batches")
+    written = []
+    for part in (rows.filter("seq <= 100"), rows, rows):
+        written.append([r.written for r in datasets.write_feedback_batches(part, out, resume=True).collect()])
+    assert written == [["yes"], ["yes"], ["no"]]
+    assert [len(v) for v in _json_files(out).values()] == [150]
