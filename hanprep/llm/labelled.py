@@ -20,4 +20,5 @@ def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> D
     known = rows.filter(F.col(label).isNotNull() & F.col(key).isNotNull())
     parts = known.groupBy(label).agg((F.lit(per_class) / F.count(F.lit(1))).alias("_part"))
     place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) / float(1 << 40)
-    return known.join(parts, label).filter(place < F.col("_part")).drop("_part")
+    # One row for each label, all of which a model holds in memory anyway.
+    return known.join(F.broadcast(parts), label).filter(place < F.col("_part")).drop("_part")
