@@ -54,7 +54,8 @@ class KeyIndex:
     def __init__(self, keys: np.ndarray) -> None:
         self._keys = np.append(keys, -1)
         self._tables: list[tuple[np.uint64, np.uint64, np.ndarray]] = []
-        left, factor, bits = np.arange(len(keys)), 0x9E3779B97F4A7C15, 21
+        left, factor = np.arange(len(keys)), 0x9E3779B97F4A7C15
+        bits = min(21, max(12, (8 * len(keys)).bit_length()))
         while len(left):
             multiplier, shift = np.uint64(factor), np.uint64(64 - bits)
             slot = (keys[left].astype(np.uint64) * multiplier) >> shift
@@ -62,7 +63,7 @@ class KeyIndex:
             table[slot] = left
             self._tables.append((multiplier, shift, table))
             left = left[table[slot] != left]
-            factor, bits = (factor * 0xBF58476D1CE4E5B9 | 1) % 2**64, 16
+            factor, bits = (factor * 0xBF58476D1CE4E5B9 | 1) % 2**64, min(bits, 16)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """Places of the keys; the number of keys stands for an unknown one."""
