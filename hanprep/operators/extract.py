@@ -127,7 +127,7 @@ def extract_fields(pages: DataFrame, fields: Sequence[Field], keep: Sequence[str
         except Exception as exc:
             if not error_col:
                 raise
-            return [f.empty_value() for f in fields], f"{type(exc).__name__}: {exc}"[:500]
+            return [f.empty_value() for f in fields], f"{type(exc).__name__}: {exc}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -53,7 +53,11 @@ def first_rows(df: DataFrame, group_cols: list[str], order_cols: list[str | Colu
 
 def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str],
                 seq_col: str = "seq", partitions: int | None = None) -> DataFrame:
-    """Number every row of each group from 1 in the given (unique) order."""
+    """Number every row of each group from 1 in the given (unique) order.
+
+    Sampling for the range partitions runs ``df`` once more, so store the
+    result of a costly stage before numbering it.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
@@ -69,8 +73,7 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[str],
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (ranged.join(offsets.drop("_n"), ["_pid", *group_cols])
-            .withColumn(seq_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
-                        .cast("int"))
+            .withColumn(seq_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
             .drop("_pid", "_pos", "_first", "_offset"))
 
 

@@ -25,7 +25,7 @@ from hanprep.operators.extract import Field, extract_cards as extract_page_cards
 from hanprep.operators.ordering import number_rows
 from hanprep.session import materialize, scratch_path, spread
 from hanprep.sources.files import write_csv
-from hanprep.sources.keyed import write_keyed_table
+from hanprep.sources.keyed import upsert
 from hanprep.sources.tables import LISTING_PAGES, PROFILE_PAGES, SAVED_LINKS, read_table
 
 # Selectors of the search-result listing layout.
@@ -133,8 +133,11 @@ def cut_pagination(cards: DataFrame, keep_repeat: bool = True) -> DataFrame:
     (crawl, position - 1), and the first stop of each crawl is a partial
     aggregation joined back.
     """
-    named = cards.withColumn("_names", F.array_sort(F.array_distinct(F.col("cards.name"))))
-    pages = number_rows(named, ["crawl_id"], ["fetched_at", "page_no"], seq_col="page_seq")
+    # stored first: numbering reads its input twice, and pages are parsed once
+    named = materialize(cards.withColumn(
+        "_names", F.array_sort(F.array_distinct(F.col("cards.name")))))
+    pages = (number_rows(named, ["crawl_id"], ["fetched_at", "page_no"], seq_col="page_seq")
+             .withColumn("page_seq", F.col("page_seq").cast("int")))
     previous = pages.select("crawl_id", (F.col("page_seq") + 1).alias("page_seq"),
                             F.col("_names").alias("_prev"))
     empty = F.array().cast("array<string>")
@@ -157,9 +160,13 @@ def cut_pagination(cards: DataFrame, keep_repeat: bool = True) -> DataFrame:
 
 
 def link_list(cards: DataFrame, keep_repeat: bool = True) -> DataFrame:
-    kept = cut_pagination(cards, keep_repeat).filter("kept")
-    return kept.select("crawl_id", "page_seq",
-                       F.posexplode("cards").alias("pos", "card")).select(
+    return kept_links(cut_pagination(cards, keep_repeat))
+
+
+def kept_links(marked: DataFrame) -> DataFrame:
+    """The cards of pages that ``cut_pagination`` marked as kept."""
+    return marked.filter("kept").select(
+        "crawl_id", "page_seq", F.posexplode("cards").alias("pos", "card")).select(
         "crawl_id", "page_seq", (F.col("pos") + 1).cast("int").alias("card_no"),
         F.col("card.name").alias("name"), F.col("card.url").alias("url"))
 
@@ -182,8 +189,7 @@ def crawl_stats(cards: DataFrame) -> DataFrame:
         F.count(F.when(F.col("kept"), 1)).cast("int").alias("kept_pages"),
         F.min_by("stop_reason", F.when(F.col("stop_reason").isNotNull(), F.col("page_seq")))
         .alias("stop_reason"))
-    links = link_list(cards)
-    counts = links.groupBy("crawl_id").agg(
+    counts = kept_links(marked).groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("links"),
         F.count_distinct(F.struct("name", "url")).alias("distinct_links"))
     return (per_crawl.join(counts, "crawl_id", "left")
@@ -276,25 +282,23 @@ def join_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_pages(pages: DataFrame) -> DataFrame:
-    layout = Field("_layout", LAYOUT, "exists")
-    flagged = pages.withColumn("_html_null", F.col("html").isNull())
-    checked = extract_fields(flagged, [layout], keep=["page_id", "http_status", "_html_null"])
+    """Add to each page whether it is ``usable`` for extraction, or the ``reason`` why not."""
+    checked = extract_fields(pages, [Field("_layout", LAYOUT, "exists")], keep=pages.columns)
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
-              .when(F.col("_html_null"), F.lit("null_html"))
+              .when(F.col("html").isNull(), F.lit("null_html"))
               .when(~F.col("_layout"), F.lit("no_layout")))
-    return checked.select("page_id", reason.isNull().alias("usable"), reason.alias("reason"))
+    return checked.select(*pages.columns, reason.isNull().alias("usable"), reason.alias("reason"))
 
 
 def profile_page_validation(spark: SparkSession, base_dir: str, output: str | None = None
                             ) -> DataFrame:
     """Whether each profile page is usable for extraction, and why not.
 
-    Usable and quarantined pages are written to separate tables under
-    ``output`` (default: a new folder in the shared checkpoint folder).
+    Pages are written to ``output`` (default: a new folder in the shared
+    checkpoint folder), partitioned by ``usable``.
     """
-    root = output or scratch_path(spark, "page-validation")
-    checked = write_validated_pages(_profiles(spark, base_dir), f"{root}/usable",
-                                    f"{root}/quarantined")
+    checked = write_validated_pages(_profiles(spark, base_dir),
+                                    output or scratch_path(spark, "page-validation"))
     return checked.select("page_id", "usable", "reason")
 
 
@@ -320,11 +324,10 @@ def merge_profiles(table: DataFrame | None, pages: DataFrame) -> DataFrame:
 
 
 def profile_upsert(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """The keyed company table after merging every stored profile page, written
-    to ``output`` (default: a new folder in the shared checkpoint folder)."""
+    """The keyed company table after merging every stored profile page into the
+    table under ``output`` (default: a new folder in the shared checkpoint folder)."""
     path = output or scratch_path(spark, "companies")
-    write_keyed_table(merge_profiles(None, _profiles(spark, base_dir)), path, "company_code")
-    return spark.read.parquet(path)
+    return upsert(spark, path, _profiles(spark, base_dir), merge_profiles, "company_code")
 
 
 def facet_counts(profiles: DataFrame) -> DataFrame:
@@ -388,7 +391,8 @@ def history(pages: DataFrame) -> DataFrame:
     company fetched very often is spread over many tasks.
     """
     ok = successful(pages).withColumn("company_code", company_code("url"))
-    fields = profile_fields(ok, list(SUMMARY_FIELDS), ["company_code", "page_id", "fetched_at"])
+    fields = materialize(
+        profile_fields(ok, list(SUMMARY_FIELDS), ["company_code", "page_id", "fetched_at"]))
     numbered = number_rows(fields, ["company_code"], ["fetched_at", "page_id"], seq_col="_seq")
     previous = numbered.select("company_code", (F.col("_seq") + 1).alias("_seq"),
                                F.struct(*SUMMARY_FIELDS).alias("_prev"))
@@ -446,7 +450,8 @@ def link_profiles(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFr
     Returns ``(profiles, rejected)``.  Each page is parsed once however many
     links point to it.  ``rejected`` holds the links with a null URL
     ('null_url'), no stored page ('no_page'), no successful page
-    ('failed_page') or a page whose extraction failed ('extract_error').
+    ('failed_page') or a page whose extraction failed ('extract_error', with
+    the message in ``error``).
     """
     linked = links.withColumn("_url", strip_text("url"))
     success = (F.col("http_status") == 200) & F.col("html").isNotNull()
@@ -463,8 +468,8 @@ def link_profiles(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFr
     profiles = (profile_fields(current, PROFILE_COLUMNS, ["url", "page_id"], error_col="_error")
                 .withColumnRenamed("url", "_url"))
     known = per_url.select(F.col("url").alias("_url"), "_winner", F.lit(True).alias("_known"))
-    joined = (linked.join(known, "_url", "left")
-              .join(profiles, "_url", "left"))
+    # stored once, as both results below read it
+    joined = materialize(linked.join(known, "_url", "left").join(profiles, "_url", "left"))
     extracted = F.col("page_id").isNotNull() & F.col("_error").isNull()
     good = joined.filter(extracted).select(
         "list_id", "line_no", "page_id", "name", *PROFILE_COLUMNS)
@@ -473,7 +478,8 @@ def link_profiles(links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFr
               .when(F.col("page_id").isNull(), F.lit("failed_page"))
               .otherwise(F.lit("extract_error")))
     rejected = joined.filter(~extracted).select(
-        "list_id", "line_no", "name", "url", reason.alias("reason"))
+        "list_id", "line_no", "name", "url", reason.alias("reason"),
+        F.col("_error").alias("error"))
     return good, rejected
 
 
@@ -485,7 +491,6 @@ def company_details(spark: SparkSession, base_dir: str, output: str | None = Non
     """
     links = read_table(spark, base_dir, SAVED_LINKS)
     good, rejected = link_profiles(links, _profiles(spark, base_dir))
-    good, rejected = materialize(good), materialize(rejected)
     root = output or scratch_path(spark, "company-details")
     write_profiles(good, rejected, f"{root}/profiles", f"{root}/rejected")
     return good
@@ -509,11 +514,9 @@ def write_profiles(profiles: DataFrame, rejected: DataFrame, path: str, rejected
     write_csv(rejected.orderBy("list_id", "line_no"), rejected_path)
 
 
-def write_validated_pages(pages: DataFrame, usable_path: str, quarantine_path: str
-                          ) -> DataFrame:
-    """Write usable profile pages and quarantined ones (with the reason)
-    separately; returns the stored pages with ``usable`` and ``reason``."""
-    checked = materialize(pages.join(validate_pages(pages), "page_id"))
-    checked.filter("usable").drop("usable", "reason").write.parquet(usable_path)
-    checked.filter(~F.col("usable")).drop("usable", "html").write.parquet(quarantine_path)
-    return checked
+def write_validated_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Write profile pages with ``usable`` and ``reason``, usable and quarantined
+    ones in partitions of their own; returns the stored pages."""
+    checked = validate_pages(pages)
+    checked.write.partitionBy("usable").parquet(path)
+    return pages.sparkSession.read.schema(checked.schema).parquet(path)

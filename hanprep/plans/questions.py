@@ -22,7 +22,7 @@ from hanprep.session import materialize, scratch_path
 from hanprep.operators.ordering import number_rows
 from hanprep.plans.generation_log import REQUESTS_CTE, WHITESPACE_SQL
 from hanprep.sources.files import csv_header, read_csv_strings
-from hanprep.sources.keyed import write_keyed_table
+from hanprep.sources.keyed import upsert
 from hanprep.sources.tables import GENERATION_CALLS, QUESTION_BANK, read_table
 
 # Answer quality levels: level, answer temperature.
@@ -165,11 +165,11 @@ def merge_bank(table: DataFrame | None, bank: DataFrame) -> DataFrame:
 
 def question_bank_merge(spark: SparkSession, base_dir: str, output: str | None = None
                         ) -> DataFrame:
-    """The canonical question bank keyed by normalised text, written to ``output``
-    (default: a new folder in the shared checkpoint folder) and read back."""
+    """The canonical question bank keyed by normalised text, after merging the
+    stored questions into the table under ``output`` (default: a new folder in
+    the shared checkpoint folder)."""
     path = output or scratch_path(spark, "question-bank")
-    write_keyed_table(merge_bank(None, _bank(spark, base_dir)), path, "norm_key")
-    return spark.read.parquet(path)
+    return upsert(spark, path, _bank(spark, base_dir), merge_bank, "norm_key")
 
 
 # ---------------------------------------------------------------- slots and prompts

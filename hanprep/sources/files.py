@@ -184,6 +184,17 @@ def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order
     return df.select(*needed).groupBy(*group_cols).applyInPandas(write_group, manifest)
 
 
+def finished_folders(path: str, prefix: str) -> list[str]:
+    """Names of the folders under ``path`` that a Spark writer has completed, sorted."""
+    from pyarrow import fs as pafs
+    filesystem, root = pafs.FileSystem.from_uri(file_uri(path))
+    found = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+    return sorted(
+        info.base_name for info in found
+        if info.type == pafs.FileType.Directory and info.base_name.startswith(prefix)
+        and filesystem.get_file_info(f"{info.path}/_SUCCESS").type != pafs.FileType.NotFound)
+
+
 def file_uri(path: str) -> str:
     """``path`` as a URI for Arrow's file systems (plain paths are local files)."""
     if path.startswith("file:") and not path.startswith("file://"):

@@ -10,9 +10,11 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hanprep.operators.html import parse_html, select, select_one
 from hanprep.plans import companies as c
+from hanprep.sources.keyed import upsert
 from hanprep.sources.tables import read_table
 from tests.conftest import data_dir, rows_of
 
@@ -131,14 +133,76 @@ def test_crawl_stops_on_repeat_and_keeps_the_page(spark):
     assert dropped.filter("crawl_id = 1").count() == 2
 
 
-@pytest.mark.parametrize("job", [c.crawl_summary, c.distinct_company_links, c.append_listings,
-                                 c.page_name_sets, c.profile_page_validation, c.profile_upsert,
-                                 c.company_facet_counts, c.filter_companies,
-                                 c.profile_field_coverage, c.profile_history, c.company_details])
-def test_jobs_run_on_odd_tables(spark, job):
-    import os
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert job(spark, odd).count() >= 0
+def _cards(spark):
+    # made-up listing pages of one crawl; the second repeats a card
+    return spark.createDataFrame([
+        (1, 1, "2026-03-02 10:00:00", [("나", "/2"), ("가", "/1")], True),
+        (1, 2, "2026-03-02 10:01:00", [("가", "/1"), ("가", "/1"), ("다", "/3")], True),
+        (1, 3, "2026-03-02 10:02:00", [], False)],
+        "crawl_id long, page_no int, fetched_at string, "
+        "cards array<struct<name:string,url:string>>, has_next boolean")
+
+
+def test_names_and_cards_of_listing_pages(spark):
+    cards = _cards(spark)
+    assert {r.page_no: r.names for r in c.name_sets(cards).collect()} == {
+        1: ["가", "나"], 2: ["가", "다"], 3: []}
+    listed = c.append_listing_tables(c.explode_cards(cards), c.explode_cards(cards))
+    once = [(1, 1, "나", "/2"), (1, 2, "가", "/1"), (2, 1, "가", "/1"), (2, 2, "가", "/1"), (2, 3, "다", "/3")]
+    got = sorted(tuple(r) for r in listed.select("page_no", "card_no", "name", "url").collect())
+    assert got == sorted(once * 2)
+    first = {r.name: (r.first_seq, r.first_card) for r in c.distinct_links(c.link_list(cards)).collect()}
+    assert first == {"나": (1, 1), "가": (1, 2), "다": (2, 3)}
+
+
+def test_each_page_is_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def parse(has_next):
+        parsed.add(1)
+        return has_next
+
+    c.crawl_stats(_cards(spark).withColumn("has_next", parse("has_next"))).collect()
+    assert parsed.value == 3
+
+
+def test_facets_and_coverage_of_profiles(spark):
+    # made-up profiles
+    profiles = spark.createDataFrame([
+        ("1", "IT/웹/통신", " 경기 성남시 분당구", "대기업"), ("2", "IT/웹/통신", "경기 성남시", "벤처기업"),
+        ("3", "IT/웹/통신", "서울 강남구", "대기업"), ("4", None, "경기 성남시", "대기업"),
+        ("5", "IT/웹/통신", "", "중소기업")],
+        "company_code string, category string, address string, company_type string")
+    assert [r.company_code for r in c.filter_facets(profiles).collect()] == ["1"]
+    counts = {(r.category, r.province): r.companies for r in c.facet_counts(profiles).collect()}
+    assert counts[("IT/웹/통신", "경기")] == 2 and counts[("IT/웹/통신", "서울")] == 1
+    assert counts[(None, "경기")] == 1
+    others = [F.lit("x").alias(n) for n in c.PROFILE_COLUMNS if n not in profiles.columns]
+    coverage = {r.field: (r.pages, r.filled, r.share)
+                for r in c.field_coverage(profiles.select("*", *others)).collect()}
+    assert coverage["category"] == (5, 4, 0.8) and coverage["address"] == (5, 4, 0.8)
+    assert coverage["homepage"] == (5, 5, 1.0)
+
+
+def test_merging_profiles_again(spark, sf001, tmp_path):
+    path = str(tmp_path / "companies")
+    before = rows_of(c.profile_upsert(spark, sf001, path))
+    assert rows_of(c.profile_upsert(spark, sf001, path)) == before
+    pages = read_table(spark, sf001, "profile_pages")
+    newest = c.successful(pages).orderBy(F.desc("fetched_at"), F.desc("page_id")).limit(1)
+    later = newest.withColumn("page_id", F.lit(10**12)).withColumn(
+        "fetched_at", F.expr("fetched_at + INTERVAL 1 DAY"))
+    merged = upsert(spark, path, later, c.merge_profiles, "company_code")
+    assert merged.count() == len(before)
+    assert merged.filter(f"page_id = {10**12}").count() == 1
+
+
+def test_validated_pages_are_stored_apart(spark, sf001, tmp_path):
+    pages = read_table(spark, sf001, "profile_pages")
+    stored = c.write_validated_pages(pages, str(tmp_path / "pages"))
+    assert rows_of(stored.select("page_id", "html")) == rows_of(pages.select("page_id", "html"))
+    assert spark.read.parquet(str(tmp_path / "pages/usable=true")).count() == stored.filter("usable").count()
 
 
 def test_current_page_is_latest_success(spark, sf001, duck_sf001):

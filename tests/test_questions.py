@@ -71,6 +71,12 @@ def test_merge_is_idempotent(spark, sf001):
     assert rows_of(once) == rows_of(twice)
 
 
+def test_merging_the_bank_again_changes_nothing(spark, sf001, tmp_path):
+    path = str(tmp_path / "bank")
+    first = rows_of(q.question_bank_merge(spark, sf001, path))
+    assert first and rows_of(q.question_bank_merge(spark, sf001, path)) == first
+
+
 def test_question_keys_fold_latin_case_and_space(spark):
     from hanprep.functions.text import question_key
     # made-up questions differing in case, white space and Unicode form
