@@ -55,6 +55,7 @@ class RetryPolicy:
 class GenerationSettings:
     retry: RetryPolicy = field(default_factory=RetryPolicy)
     max_tokens: int | None = None
+    temperature: float | None = None  # for rows that have none of their own
     min_interval: float = 0.0  # pause after every call, per task
     sleep: Callable[[float], None] = time.sleep
 
@@ -135,7 +136,9 @@ def generate(df: DataFrame, prompt: str | Column, backend, *,
     staged = (df.withColumn("_prompt", _lit_or_col(prompt, "string"))
                 .withColumn("_sample", _lit_or_col(sample_idx, "int"))
                 .withColumn("_attempt", _lit_or_col(attempt, "int"))
-                .withColumn("_temperature", _lit_or_col(temperature, "double")))
+                .withColumn("_temperature", F.coalesce(
+                    _lit_or_col(temperature, "double"),
+                    F.lit(settings.temperature).cast("double"))))
     # calls dominate the cost: balance rows over every task slot of the cluster
     staged = staged.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
     base_fields = [f for f in staged.schema.fields]

@@ -15,6 +15,7 @@ sequential scripts did, but in waves of Spark jobs:
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from hanprep.functions.policies import target_rows_py
 from hanprep.functions.prompts import render_prompt
-from hanprep.operators.generation import GenerationSettings, HashBackend, generate
+from hanprep.operators.generation import (
+    GenerationSettings, HashBackend, RetryPolicy, generate,
+)
 from hanprep.operators.ordering import batch_number, number_rows
 from hanprep.plans.datasets import BATCH_ROWS, INSTRUCTION, write_feedback_batches
 from hanprep.plans.questions import (
@@ -31,7 +34,7 @@ from hanprep.plans.questions import (
     with_question,
 )
 from hanprep.session import scratch_path
-from hanprep.sources.files import file_uri, run_manifest
+from hanprep.sources.files import finished_folders, run_manifest
 from hanprep.sources.tables import QUESTION_BANK, read_table
 
 
@@ -42,6 +45,14 @@ RESULT_SCHEMA = StructType([
     StructField("feedback", StringType()), StructField("feedback_status", StringType()),
 ])
 SLOT_KEY = ["qid", "level", "sample_idx"]
+# A stopped run loses at most the calls of one wave.
+WAVE_SLOTS = 100_000
+
+# What a hosted model is sent by each kind of run.  The levelled run's answers
+# have the temperature of their level, and its feedback the one given here.
+INSTRUCTION_SETTINGS = GenerationSettings(RetryPolicy(3, (4, 6, 8)), max_tokens=500, temperature=0.7)
+SINGLE_PAIR_SETTINGS = GenerationSettings(RetryPolicy(3, (2, 4, 8)), max_tokens=500, temperature=0.7)
+LEVELLED_SETTINGS = GenerationSettings(RetryPolicy(3, (2, 4, 8)), max_tokens=550, temperature=0.5)
 
 
 class ResultStore:
@@ -56,22 +67,8 @@ class ResultStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _waves(self) -> list[str]:
-        from pyarrow import fs as pafs
-        filesystem, root = pafs.FileSystem.from_uri(file_uri(self.path))
-        if filesystem.get_file_info(root).type == pafs.FileType.NotFound:
-            return []
-        done = []
-        for info in filesystem.get_file_info(pafs.FileSelector(root)):
-            name = info.base_name
-            if info.type == pafs.FileType.Directory and name.startswith("wave="):
-                marker = filesystem.get_file_info(f"{info.path}/_SUCCESS")
-                if marker.type != pafs.FileType.NotFound:
-                    done.append(name)
-        return sorted(done)
-
     def results(self) -> DataFrame:
-        waves = self._waves()
+        waves = finished_folders(self.path, "wave=")
         if not waves:
             return self.spark.createDataFrame([], RESULT_SCHEMA)
         return self.spark.read.schema(RESULT_SCHEMA).parquet(
@@ -88,26 +85,14 @@ def _complete(results: DataFrame) -> DataFrame:
 
 def run_waves(slots: DataFrame, backend, store: ResultStore, cap: int | None,
               answer_template: str, prompts: PromptSet,
-              settings: GenerationSettings | None = None) -> DataFrame:
-    """Send slots in order until ``cap`` pairs exist (all slots when None).
+              settings: GenerationSettings | None = None, wave_slots: int = WAVE_SLOTS) -> DataFrame:
+    """Send slots in order until ``cap`` pairs exist, or all slots when None.
 
     ``slots`` has ``qid``, ``level``, ``sample_idx``, ``question`` and
-    ``temperature``.  Returns every stored result of the run.
+    ``temperature``.  A run without a cap sends about ``wave_slots`` slots
+    at a time.  Returns every stored result of the run.
     """
-    order = ["qid", "level", "sample_idx"]
-    while True:
-        results = store.results()
-        produced = _complete(results).count()
-        want = None if cap is None else cap - produced
-        if want is not None and want <= 0:
-            break
-        done = results.select(*(F.col(k).alias(f"_done_{k}") for k in SLOT_KEY))
-        same = [F.col(k).eqNullSafe(F.col(f"_done_{k}")) for k in SLOT_KEY]
-        pending = slots.join(done, same, "left_anti")
-        # a capped wave takes the next `want` slots: a bounded top-k
-        batch = pending.orderBy(*order).limit(want) if want is not None else pending
-        if batch.isEmpty():
-            break
+    def send(batch: DataFrame) -> None:
         staged = batch.withColumn("prompt", render_prompt(
             answer_template, question="question", level="level"))
         answers = generate(staged, "prompt", backend, sample_idx="sample_idx",
@@ -119,8 +104,24 @@ def run_waves(slots: DataFrame, backend, store: ResultStore, cap: int | None,
             F.lit(None).cast("string").alias("feedback"),
             F.lit(None).cast("string").alias("feedback_status"))
         store.add(with_feedback.select(*RESULT_SCHEMA.fieldNames()).unionByName(failed))
-        if cap is None:
+
+    def pending() -> DataFrame:
+        done = store.results().select(*(F.col(k).alias(f"_done_{k}") for k in SLOT_KEY))
+        same = [F.col(k).eqNullSafe(F.col(f"_done_{k}")) for k in SLOT_KEY]
+        return slots.join(done, same, "left_anti")
+
+    if cap is None:
+        left = pending()
+        waves = math.ceil(left.count() / wave_slots)
+        for wave in range(waves):
+            send(left.filter(F.pmod(F.xxhash64(*SLOT_KEY), F.lit(waves)) == wave))
+        return store.results()
+    while (want := cap - _complete(store.results()).count()) > 0:
+        # the next `want` slots: a bounded top-k
+        batch = pending().orderBy("qid", "level", "sample_idx").limit(want)
+        if batch.isEmpty():
             break
+        send(batch)
     return store.results()
 
 

@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from hanprep.operators.generation import HashBackend
 from hanprep.plans import questions as q
-from hanprep.plans.runs import ResultStore, levelled_run, single_pair_run
+from hanprep.plans.runs import (
+    LEVELLED_SETTINGS, SINGLE_PAIR_SETTINGS, ResultStore, levelled_run, levelled_slots, run_waves,
+    single_pair_run,
+)
 from tests.conftest import rows_of
 
 
@@ -97,3 +100,26 @@ def test_instruction_run_builds_records_from_filled_slots(spark):
         assert rec.instruction == INSTRUCTION
         assert rec.input == f"질문: question {key[0]}\n답변: {filled[key].answer}"
         assert rec.output == filled[key].feedback and rec.round == filled[key].round
+
+
+def test_settings_reach_the_backend(spark, tmp_path):
+    def backend(prompt, *, temperature, max_tokens, **_):
+        return f"{temperature} {max_tokens}"
+
+    single = single_pair_run(_bank(spark, 1), backend, str(tmp_path / "a"), settings=SINGLE_PAIR_SETTINGS)
+    assert rows_of(single.select("answer", "feedback")) == [("0.7 500", "0.7 500")]
+    levels = levelled_run(_bank(spark, 1), backend, str(tmp_path / "b"), settings=LEVELLED_SETTINGS)
+    assert {r.level: (r.answer, r.feedback) for r in levels.collect()} == {
+        level: (f"{t} 550", "0.5 550") for level, t in q.LEVEL_TEMPERATURES}
+
+
+def test_uncapped_run_stores_waves_of_bounded_size(spark, tmp_path):
+    backend = Counting(spark)
+    store = ResultStore(spark, str(tmp_path / "s"))
+    slots = levelled_slots(_bank(spark, 10))
+    for _ in range(2):  # the second run finds every slot stored
+        results = run_waves(slots, backend, store, None, "L{level} Q: {question}", q.SHORT_PROMPTS,
+                            wave_slots=15)
+        assert results.count() == 40
+        assert backend.calls.value == 40 + results.filter("answer_status = 'ok'").count()
+    assert len(list((tmp_path / "s").glob("wave=*"))) == 3
