@@ -42,6 +42,13 @@ def _succeeded(status: Column, text: Column) -> Column:
     return (status == F.lit("ok")) & text.isNotNull() & (text != F.lit(""))
 
 
+def without_texts(calls: DataFrame) -> DataFrame:
+    """Shorten replies to ``x``, or to nothing when blank, for reports that only
+    ask whether a request succeeded; texts then stay out of the shuffle."""
+    return calls.withColumn("reply", F.when(strip_text("reply") != F.lit(""), F.lit("x"))
+                            .when(F.col("reply").isNotNull(), F.lit("")))
+
+
 def request_outcomes(calls: DataFrame) -> DataFrame:
     """One row per request: attempts, final status, success and stripped text.
 

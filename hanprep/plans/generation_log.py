@@ -16,7 +16,7 @@ from hanprep.functions.policies import target_rows
 from hanprep.functions.text import WHITESPACE, preview, strip_text
 from hanprep.operators.calllog import (
     REQUEST_KEY, distinct_calls, failure_status, request_outcomes as resolve_requests,
-    slot_outcomes, slot_success,
+    slot_outcomes, slot_success, without_texts,
 )
 from hanprep.operators.minhash import similar_pairs
 from hanprep.session import scratch_path
@@ -141,14 +141,14 @@ def retry_backoff_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_volume(calls: DataFrame) -> DataFrame:
     """Per request day and job: calls, retries, rate limits, other failures,
     reply characters and mean latency (each call once)."""
-    unique = distinct_calls(calls, "job", "requested_at", "attempt", "status", "reply",
-                            "latency_ms")
+    unique = distinct_calls(calls.withColumn("reply_chars", F.length("reply")), "job",
+                            "requested_at", "attempt", "status", "reply_chars", "latency_ms")
     return (unique.groupBy(F.to_date("requested_at").alias("day"), "job")
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.count(F.when(F.col("attempt") > 1, 1)).alias("retries"),
                  F.count(F.when(F.col("status") == "rate_limited", 1)).alias("rate_limited"),
                  F.count(F.when(~F.col("status").isin("ok", "rate_limited"), 1)).alias("failed"),
-                 F.coalesce(F.sum(F.length("reply")), F.lit(0)).alias("reply_chars"),
+                 F.coalesce(F.sum("reply_chars"), F.lit(0)).alias("reply_chars"),
                  F.avg("latency_ms").alias("avg_latency_ms")))
 
 
@@ -239,7 +239,7 @@ def _questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failed_requests(calls: DataFrame, questions: DataFrame) -> DataFrame:
-    failed = resolve_requests(calls).filter(~F.col("ok"))
+    failed = resolve_requests(without_texts(calls)).filter(~F.col("ok"))
     return (failed.join(questions, "qid", "left")
             .select(*REQUEST_KEY, failure_status("status", "ok").alias("status"),
                     preview("question", PREVIEW_CHARS).alias("preview")))
@@ -251,7 +251,7 @@ def failure_previews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failure_top(calls: DataFrame, questions: DataFrame, top: int = 20) -> DataFrame:
-    per_question = (resolve_requests(calls)
+    per_question = (resolve_requests(without_texts(calls))
                     .groupBy("qid")
                     .agg(F.count(F.when(~F.col("ok"), 1)).alias("failures")))
     # a top-k report: Spark keeps the k best rows per partition before merging
@@ -392,23 +392,18 @@ CALL_COLUMNS = ["call_id", "run_id", "job", "qid", "level", "sample_idx", "round
                 "max_tokens", "latency_ms"]
 
 
-def compact_calls(calls: DataFrame, path: str, files_per_day: int = 4) -> None:
+def compact_calls(calls: DataFrame, path: str) -> None:
     """Write the log once per ``call_id``, partitioned by request day.
 
-    Rows are hash-partitioned on (day, a hash bucket of the call id), which
-    both spreads a busy day over ``files_per_day`` tasks and clusters every
-    copy of a call together, so removing copies needs no second shuffle.
+    Rebalancing by day gives each day as many tasks, and so files, as its size
+    asks for.
     Dynamic partition overwrite makes a re-run replace exactly the days it
     writes.
     """
-    n = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64("call_id"), F.lit(files_per_day))
     unique = (calls.select(*CALL_COLUMNS)
               .withColumn("day", F.to_date("requested_at"))
-              .withColumn("_bucket", bucket)
-              .repartition(n, "day", "_bucket")
-              .dropDuplicates(["day", "_bucket", "call_id"])
-              .drop("_bucket"))
+              .dropDuplicates(["day", "call_id"])
+              .hint("rebalance", "day"))
     (unique.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
