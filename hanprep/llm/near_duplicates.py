@@ -239,7 +239,8 @@ def text_classes(docs: DataFrame) -> DataFrame:
         if last:
             linked = _link_packs(rest, whole)
         else:
-            chosen = F.struct(F.xxhash64(F.lit(turn), "band", "text_key").alias("place"),
+            # All bands rank texts alike, so that most bands of a text choose the same one.
+            chosen = F.struct(F.xxhash64(F.lit(turn), "text_key").alias("place"),
                               F.col("text_key").alias("b"), F.col("class_key").alias("class_b"))
             pivots = rest.groupBy("band").agg(F.min(chosen).alias("pivot")).select("band", "pivot.*")
             pairs = materialize(rest.join(pivots, "band").filter("class_key != class_b")
