@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "generate_feedback": questions.generate_feedback,
     "levelled_generation_run": runs.levelled_generation_run,
     # company pages
+    "link_profile_freshness": companies.link_profile_freshness,
     "extract_cards": companies.extract_cards,
     "page_name_sets": companies.page_name_sets,
     "append_listings": companies.append_listings,

@@ -75,6 +75,16 @@ class HashBackend:
         return "" if h[0] in "01" else "gen:" + h
 
 
+def _is_a(error: Exception, kind: type[Exception]) -> bool:
+    """Whether ``error`` is of ``kind``, by name.
+
+    This package's code travels to the workers by value.  A backend from a
+    module that workers import raises the imported twin of these classes.
+    """
+    return any((c.__module__, c.__qualname__) == (kind.__module__, kind.__qualname__)
+               for c in type(error).__mro__)
+
+
 def call_with_retry(backend, prompt: str, settings: GenerationSettings, raw: bool = False,
                     **kwargs) -> tuple[str, str, int]:
     """One row's completion: (stripped or, with ``raw``, unstripped text, status, calls)."""
@@ -86,17 +96,14 @@ def call_with_retry(backend, prompt: str, settings: GenerationSettings, raw: boo
         calls += 1
         try:
             reply = backend(prompt, **kwargs)
-        except RateLimitError:
-            status = "rate_limited"
-            if k + 1 < retry.max_calls:
-                settings.sleep(retry.wait(k))
-                continue
-            break
-        except BlockedError:
-            status = "blocked"
-            break
-        except Exception:
-            status = "error"
+        except Exception as error:
+            if _is_a(error, RateLimitError):
+                status = "rate_limited"
+                if k + 1 < retry.max_calls:
+                    settings.sleep(retry.wait(k))
+                    continue
+            else:
+                status = "blocked" if _is_a(error, BlockedError) else "error"
             break
         finally:
             if settings.min_interval > 0:

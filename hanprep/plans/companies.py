@@ -496,6 +496,31 @@ def company_details(spark: SparkSession, base_dir: str, output: str | None = Non
     return good
 
 
+def page_ages(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The page that was current for each link when its list was saved, and its age.
+
+    A url's fetches travel as one array of times and ids, without page bodies,
+    so that a link meets them in one row however often either is repeated.
+    """
+    fetches = (pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
+               .select(F.col("url").alias("_url"), F.struct("fetched_at", "page_id").alias("fetch"))
+               .groupBy("_url").agg(F.collect_set("fetch").alias("_fetches")))
+    earlier = F.filter("_fetches", lambda f: f["fetched_at"] <= F.col("saved_at"))
+    dated = (links.withColumn("_url", strip_text("url")).join(fetches, "_url", "left")
+             .select("list_id", "line_no", "saved_at", F.array_max(earlier).alias("_page"))
+             .select("list_id", "line_no", "_page.page_id", "_page.fetched_at",
+                     (F.col("saved_at") - F.col("_page.fetched_at")).alias("_age")))
+    # Taken from the interval, the seconds don't depend on the session's time zone.
+    seconds = F.expr("extract(DAY FROM _age) * 86400L + extract(HOUR FROM _age) * 3600 "
+                     "+ extract(MINUTE FROM _age) * 60 + floor(extract(SECOND FROM _age))")
+    return dated.select("list_id", "line_no", "page_id", "fetched_at", seconds.cast("long").alias("age_s"))
+
+
+def link_profile_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How old each saved link's current profile page was when the list was saved."""
+    return page_ages(read_table(spark, base_dir, SAVED_LINKS), _profiles(spark, base_dir))
+
+
 # ---------------------------------------------------------------- sinks
 
 
@@ -520,3 +545,13 @@ def write_validated_pages(pages: DataFrame, path: str) -> DataFrame:
     checked = validate_pages(pages)
     checked.write.partitionBy("usable").parquet(path)
     return pages.sparkSession.read.schema(checked.schema).parquet(path)
+
+
+# ---------------------------------------------------------------- DuckDB statements
+PAGE_AGES_SQL = """
+SELECT l.list_id, l.line_no, p.page_id, p.fetched_at,
+       floor(epoch_us(l.saved_at - p.fetched_at) / 1000000)::BIGINT AS age_s
+FROM saved_links l LEFT JOIN LATERAL (
+  SELECT page_id, fetched_at FROM profile_pages
+  WHERE url = trim(l.url) AND http_status = 200 AND html IS NOT NULL AND fetched_at <= l.saved_at
+  ORDER BY fetched_at DESC, page_id DESC LIMIT 1) p ON true"""

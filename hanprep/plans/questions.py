@@ -2,8 +2,9 @@
 
 Generation jobs here run a supplied backend over the question bank.  The
 registered jobs use ``HashBackend`` and the short test prompts below, so their
-output can be checked exactly; a production run passes a real backend and
-``KOREAN_PROMPTS``.
+output can be checked exactly; a production run passes a real backend and the
+prompts of its kind of dataset (``INSTRUCTION_PROMPTS``, ``SINGLE_PAIR_PROMPTS``
+or ``LEVELLED_PROMPTS``).
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ FILL_ROUNDS = 6
 
 @dataclass(frozen=True)
 class PromptSet:
+    """Templates; ``level_answer`` may have one of its own for every level."""
+
     answer: str
-    level_answer: str
+    level_answer: str | dict[int, str]
     feedback: str
 
 
@@ -45,15 +48,45 @@ SHORT_PROMPTS = PromptSet(
     feedback="Q: {question}\nA: {answer}",
 )
 
-# Prompts for a real model: a learner's answer at a requested quality, then feedback.
-KOREAN_PROMPTS = PromptSet(
-    answer=("다음 면접 질문에 대해 취업 준비생이 실제로 쓸 법한 답변을 작성하세요. "
-            "완벽하지 않아도 되며 400자, 세 문장 이내로 써 주세요.\n질문: {question}"),
-    level_answer=("다음 면접 질문에 대해 수준 {level}(1: 부정확, 2: 핵심 누락, 3: 대체로 정확, "
-                  "4: 완전함)에 해당하는 답변을 작성하세요.\n질문: {question}"),
-    feedback=("다음 면접 질문과 답변을 읽고 잘한 점, 부족한 점, 보완할 내용을 "
-              "한국어로 친절하게 피드백해 주세요.\n질문: {question}\n답변: {answer}"),
+# Prompts for a real model, by kind of dataset.  Learners' answers are meant to
+# have faults, so that the feedback has something to say.
+_LEVEL_PROMPTS = {
+    1: "아래 면접 질문에 개념을 잘못 알고 있는 지원자처럼 두 문장 이내로 답하세요.\n질문: {question}",
+    2: "아래 면접 질문에 중요한 내용을 빠뜨린 지원자처럼 세 문장 이내로 답하세요.\n질문: {question}",
+    3: "아래 면접 질문에 대체로 맞지만 깊이는 부족한 답을 서너 문장으로 쓰세요.\n질문: {question}",
+    4: "아래 면접 질문에 정확하고 빠짐없는 답을 세 문장에서 다섯 문장으로 쓰세요.\n질문: {question}",
+}
+
+
+def _feedback_prompt(length: str) -> str:
+    return (f"지원자의 면접 답변을 읽고 좋은 점, 모자란 점, 덧붙일 내용을 한국어로 구체적이고 "
+            f"상냥하게 알려 주세요.{length}\n질문: {{question}}\n답변: {{answer}}")
+
+
+INSTRUCTION_PROMPTS = PromptSet(
+    answer="아래 면접 질문에 지원자처럼 짧게 답하세요. 내용이 불완전해도 됩니다.\n질문: {question}",
+    level_answer=_LEVEL_PROMPTS,
+    feedback=_feedback_prompt(""),
 )
+SINGLE_PAIR_PROMPTS = PromptSet(
+    answer=("아래 면접 질문에 지원자가 글로 적어 낸 듯한 답을 400자, 세 문장 이내로 쓰세요. "
+            "틀린 내용이 있어도 됩니다.\n질문: {question}"),
+    level_answer=_LEVEL_PROMPTS,
+    feedback=_feedback_prompt(" 500자를 넘기지 마세요."),
+)
+LEVELLED_PROMPTS = PromptSet(
+    answer=SINGLE_PAIR_PROMPTS.answer,
+    level_answer=_LEVEL_PROMPTS,
+    feedback=_feedback_prompt(" 480자를 넘기지 마세요."),
+)
+
+
+def answer_prompt(template: str | dict[int, str]) -> F.Column:
+    """The prompt of each row's ``question``, by its ``level`` if templates differ."""
+    if isinstance(template, str):
+        return render_prompt(template, question="question", level="level")
+    return F.coalesce(*(F.when(F.col("level") == level, render_prompt(t, question="question"))
+                        for level, t in template.items()))
 
 
 def _bank(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,9 +243,9 @@ def repeat_slots(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeat(_bank(spark, base_dir))
 
 
-def level_prompts(bank: DataFrame, template: str = SHORT_PROMPTS.level_answer) -> DataFrame:
-    prompts = expand(bank).withColumn("prompt", render_prompt(template, level="level",
-                                                              question="question"))
+def level_prompts(bank: DataFrame, template: str | dict[int, str] = SHORT_PROMPTS.level_answer
+                  ) -> DataFrame:
+    prompts = expand(bank).withColumn("prompt", answer_prompt(template))
     return prompts.filter(F.col("prompt").isNotNull()).select("qid", "level", "prompt")
 
 
@@ -259,8 +292,7 @@ def level_answers(bank: DataFrame, backend, prompts: PromptSet = SHORT_PROMPTS,
                   settings: GenerationSettings | None = None) -> DataFrame:
     slots = (expand(bank)
              .withColumn("temperature", checked_temperature())
-             .withColumn("prompt", render_prompt(prompts.level_answer, level="level",
-                                                 question="question")))
+             .withColumn("prompt", answer_prompt(prompts.level_answer)))
     return generate(slots, "prompt", backend, temperature="temperature", settings=settings,
                     output=("answer", "answer_status", "answer_calls"))
 
@@ -273,13 +305,16 @@ def generate_level_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def add_feedback(answers: DataFrame, backend, prompts: PromptSet = SHORT_PROMPTS,
                  settings: GenerationSettings | None = None, attempt: int | str = 0,
-                 sample_idx: int | str = 0) -> DataFrame:
-    """Feedback for rows with a non-empty ``answer``; other rows are not sent."""
+                 sample_idx: int | str = 0, store: bool = True) -> DataFrame:
+    """Feedback for rows with a non-empty ``answer``; other rows are not sent.
+
+    ``store`` as for ``generate``."""
     answered = drop_failed(answers, "answer")
     staged = answered.withColumn("fb_prompt", render_prompt(
         prompts.feedback, question="question", answer="answer"))
     return generate(staged, "fb_prompt", backend, sample_idx=sample_idx, attempt=attempt,
-                    settings=settings, output=("feedback", "feedback_status", "feedback_calls"))
+                    settings=settings, output=("feedback", "feedback_status", "feedback_calls"),
+                    store=store)
 
 
 def levelled_pairs(bank: DataFrame, backend, prompts: PromptSet = SHORT_PROMPTS,

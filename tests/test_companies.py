@@ -16,7 +16,7 @@ from hanprep.operators.html import parse_html, select, select_one
 from hanprep.plans import companies as c
 from hanprep.sources.keyed import upsert
 from hanprep.sources.tables import read_table
-from tests.conftest import data_dir, rows_of
+from tests.conftest import assert_same_rows, data_dir, rows_of
 
 # A made-up profile page: keywords with blanks, a logo without src, a table without tbody.
 PAGE = """<html><body><div id="contents2">
@@ -345,3 +345,13 @@ def test_page_validation_reasons(spark):
     got = {r.page_id: (r.usable, r.reason) for r in c.validate_pages(pages).collect()}
     assert got == {1: (False, "status"), 2: (False, "null_html"), 3: (False, "no_layout"),
                    4: (True, None), 5: (False, "status")}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_page_ages_in_any_time_zone(spark, odd, duck_odd, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same_rows(c.link_profile_freshness(spark, odd), duck_odd, c.PAGE_AGES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

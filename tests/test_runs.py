@@ -1,9 +1,12 @@
 """Generation runs: caps in waves, stored results and restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hanprep.operators.generation import HashBackend
 from hanprep.plans import questions as q
+from hanprep.plans import runs
+from hanprep.plans.resumes import extraction_run
 from hanprep.plans.runs import (
     LEVELLED_SETTINGS, SINGLE_PAIR_SETTINGS, ResultStore, levelled_run, levelled_slots, run_waves,
     single_pair_run,
@@ -81,7 +84,7 @@ def test_restart_sends_no_stored_request(spark, tmp_path):
     assert second.calls.value <= 2 * 24  # only the six new questions' slots
 
 
-def test_single_pair_cap_default(spark, tmp_path):
+def test_single_pairs_are_numbered(spark, tmp_path):
     bank = _bank(spark, 3)
     rows = single_pair_run(bank, HashBackend(), str(tmp_path / "s"))
     assert rows.count() <= 3 and [r.seq for r in rows.orderBy("seq").collect()] == list(
@@ -89,11 +92,11 @@ def test_single_pair_cap_default(spark, tmp_path):
     assert rows.filter(F.col("feedback") == "").count() == 0
 
 
-def test_instruction_run_builds_records_from_filled_slots(spark):
+def test_instruction_run_builds_records_from_filled_slots(spark, tmp_path):
     from hanprep.plans.datasets import INSTRUCTION
     from hanprep.plans.runs import instruction_run
     bank = _bank(spark, 4)
-    records = {(r.qid, r.sample_idx): r for r in instruction_run(bank, HashBackend()).collect()}
+    records = {(r.qid, r.sample_idx): r for r in instruction_run(bank, HashBackend(), str(tmp_path / "s")).collect()}
     filled = {(r.qid, r.sample_idx): r for r in q.fill(bank, HashBackend()).collect()}
     assert set(records) == set(filled)
     for key, rec in records.items():
@@ -123,3 +126,45 @@ def test_uncapped_run_stores_waves_of_bounded_size(spark, tmp_path):
         assert results.count() == 40
         assert backend.calls.value == 40 + results.filter("answer_status = 'ok'").count()
     assert len(list((tmp_path / "s").glob("wave=*"))) == 3
+
+
+def test_stop_between_answers_and_feedback_repeats_no_answer(spark, tmp_path, monkeypatch):
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    backend, store = Counting(spark), str(tmp_path / "s")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(runs, "add_feedback", stop)
+        levelled_run(_bank(spark, 5), backend, store)
+    assert backend.calls.value == 20
+    resumed = levelled_run(_bank(spark, 5), backend, store)
+    answered = ResultStore(spark, store).results().filter("answer_status = 'ok'").count()
+    assert backend.calls.value == 20 + answered
+    assert rows_of(resumed) == rows_of(levelled_run(_bank(spark, 5), HashBackend(), str(tmp_path / "w")))
+
+
+def test_prompts_of_levels(spark, tmp_path):
+    def echo(prompt, **_):
+        return prompt
+
+    rows = levelled_run(_bank(spark, 1), echo, str(tmp_path / "s"), prompts=q.LEVELLED_PROMPTS).collect()
+    assert {r.level: r.answer for r in rows} == {
+        level: t.format(question="question 1") for level, t in q.LEVELLED_PROMPTS.level_answer.items()}
+    assert all("480" in r.feedback and r.answer in r.feedback for r in rows)
+
+
+def test_resume_run_asks_for_each_document_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def backend(prompt, **_):  # made-up facts
+        calls.add(1)
+        return '{"email": "a@b.kr", "project_count": 2}' if "second" in prompt else "no facts"
+
+    pages = spark.createDataFrame([(1, 1, "first"), (2, 2, "page"), (2, 1, "second"), (2, 1, "second")],
+                                  "doc_id long, page_no int, text string")
+    store = str(tmp_path / "s")
+    extraction_run(pages.filter("doc_id = 1"), backend, store, "m")
+    rows = extraction_run(pages, backend, store, "m").select("doc_id", "email", "project_count", "parsed")
+    assert rows_of(rows) == rows_of(spark.createDataFrame(
+        [(1, None, None, False), (2, "a@b.kr", 2, True)], rows.schema))
+    assert calls.value == 2
