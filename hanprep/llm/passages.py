@@ -8,6 +8,8 @@ to find where the passage begins and ends and how much of it agrees.
 
 Linking to the first occurrence takes as many links as there are occurrences,
 however common a passage is.  "First" is a fixed random order of documents.
+The first document with a seed may hold only a short quote of the passage, so
+pairs of seeds link to the first document that holds both, too.
 
 Defined cases: texts that are null or shorter than a passage have none; rows
 that agree in id and text count as one document; repeats inside one document
@@ -65,6 +67,29 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["seed", "doc", "place"])
 
 
+def _seed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash each two seeds of a document that a shortest passage can hold."""
+    for batch in batches:
+        for doc, seeds in zip(batch.column(0).to_pylist(), batch.column(1)):
+            fields = seeds.values
+            place, seed = (fields.field(k).to_numpy(zero_copy_only=False) for k in range(2))
+            order = np.argsort(place, kind="stable")
+            place, seed = place[order], seed[order].view(np.uint64)
+            pairs, places = [], []
+            for step in range(1, SHORTEST):
+                apart = place[step:] - place[:-step]
+                if not len(apart) or apart.min() > SHORTEST:
+                    break
+                near = np.flatnonzero((apart >= WINDOW) & (apart <= SHORTEST))
+                pairs.append(mix(mix(seed[near]) + seed[near + step]))
+                places.append(place[near])
+            if pairs:
+                pairs, at = np.unique(np.concatenate(pairs), return_index=True)
+                yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(np.full(len(pairs), doc)),
+                                       pa.array(np.concatenate(places)[at].astype(np.int32))],
+                                      names=["seed", "doc", "place"])
+
+
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chain a document's links to each other document; keep chains of some length."""
     for batch in batches:
@@ -167,6 +192,14 @@ def _document_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
+def _first_links(seeds: DataFrame) -> DataFrame:
+    """Link each place of a seed to the first document that holds it."""
+    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"))
+             .select("seed", F.col("first.doc").alias("other"), F.col("first.place").alias("there")))
+    return (seeds.join(first, "seed").filter("doc != other")
+            .select("doc", "other", "place", "there"))
+
+
 def find_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document holds too.
 
@@ -182,13 +215,14 @@ def find_passages(docs: DataFrame) -> DataFrame:
     (texts.select("doc", "text").mapInArrow(_seeds, "seed bigint, doc bigint, place int")
      .write.option("compression", "none").parquet(path))
     seeds = spark.read.parquet(path)
-    common = seeds.groupBy("seed").count().filter("count > 1").select("seed")
+    common = seeds.groupBy("seed").count().filter("count > 1")
     shared = materialize(seeds.join(common, "seed"))
-    first = (shared.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"))
-             .select("seed", F.col("first.doc").alias("other"), F.col("first.place").alias("there")))
-    # A document has at most one link for each of its seeds.
-    links = (shared.join(first, "seed").filter("doc != other").groupBy("doc")
-             .agg(F.collect_list(F.struct("other", "place", "there")).alias("links")))
+    # With two holders, the first one is the only partner.
+    pairs = (shared.filter("count > 2").groupBy("doc")
+             .agg(F.collect_list(F.struct("place", "seed")).alias("seeds"))
+             .mapInArrow(_seed_pairs, "seed bigint, doc bigint, place int"))
+    links = (_first_links(shared).unionByName(_first_links(materialize(pairs))).distinct()
+             .groupBy("doc").agg(F.collect_list(F.struct("other", "place", "there")).alias("links")))
     chains = materialize(links.mapInArrow(_chains, "doc bigint, other bigint, runs array<bigint>"))
 
     wanted = chains.select(F.explode(F.array("doc", "other")).alias("doc")).distinct()

@@ -128,6 +128,18 @@ def test_passages_are_found_and_cut(spark):
     assert cut[own].split() == texts[own - 1]
 
 
+def test_passage_is_found_beside_short_quotes_of_it(spark):
+    passage = words(70, 60)
+    quotes = [passage[:35], passage[25:]]
+    for turn in range(6):  # the order of documents depends on their texts
+        parts = [*quotes, passage, passage]
+        rows = [(i, " ".join(words(100 * turn + 80 + i, 60) + part + words(100 * turn + 90 + i, 60)), "s")
+                for i, part in enumerate(parts)]
+        found = passages.find_passages(documents(spark, rows)).collect()
+        assert [{r.doc_id, r.other_id} for r in found] == [{2, 3}]
+        assert found[0].n_words == 60
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").filter("quality IS NOT NULL")
