@@ -12,8 +12,9 @@ The first document with a seed may hold only a short quote of the passage, so
 pairs of seeds link to the first document that holds both, too.
 
 Defined cases: texts that are null or shorter than a passage have none; rows
-that agree in id and text count as one document; repeats inside one document
-aren't looked for.
+that agree in id and text count as one document.  A passage that stands twice
+in one document is found twice if an earlier document holds it, too; what
+only one document repeats isn't looked for.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hanprep.llm.chains import best_chains, common_length, matching_runs
@@ -39,10 +40,18 @@ LONGEST_GAP = 24
 MARGIN = WINDOW + SHINGLE + LONGEST_GAP
 
 
+def _lowest(hashes: np.ndarray) -> np.ndarray:
+    """Places of the smallest hash in each window."""
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, len(hashes)))
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+
+
 def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and word positions of a text's seeds.
 
-    The n-th repeat of a run of words has a hash of its own.
+    The n-th repeat of a run of words has a hash of its own, which keeps texts
+    that repeat in step together.  It also has the hash of the first one, so that
+    each copy of a passage meets a document that holds it once.
     """
     hashes = shingle_hashes(word_hashes(np.frombuffer(text.encode(), np.uint8))[0])
     if len(hashes) < SHORTEST - SHINGLE:
@@ -50,10 +59,18 @@ def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(hashes, kind="stable")
     ranked, place = hashes[order], np.arange(len(hashes))
     first = np.maximum.accumulate(np.where(np.r_[True, ranked[1:] != ranked[:-1]], place, 0))
+    repeats = (place > first).any()
+    plain = mix(hashes)
     hashes[order] = mix(ranked + (place - first).astype(np.uint64))
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, len(hashes)))
-    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return hashes[chosen], chosen
+    chosen = _lowest(hashes)
+    if not repeats:
+        return hashes[chosen], chosen
+    again = _lowest(plain)
+    # A few words said over and over need one seed for each window's length.
+    again = again[np.unique(np.c_[plain[again], (again // WINDOW).astype(np.uint64)],
+                            axis=0, return_index=True)[1]]
+    again = again[(plain[again] != hashes[again]) | ~np.isin(again, chosen)]
+    return np.r_[hashes[chosen], plain[again]], np.r_[chosen, again]
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,6 +255,11 @@ def find_passages(docs: DataFrame) -> DataFrame:
     found = (theirs.join(known.select("doc", "text"), "doc")
              .mapInArrow(_passages, "doc bigint, other_id bigint, start bigint, end bigint, "
                                     "n_words bigint, similarity double"))
+    # Links of repeated words may lead to parts of a passage as well as to all of it.
+    wider = (Window.partitionBy("doc", "other_id").orderBy("start", F.desc("end"), F.desc("similarity"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    found = (found.withColumn("reached", F.max("end").over(wider))
+             .filter("reached IS NULL OR end > reached"))
     return (found.join(known.select("doc", "doc_id"), "doc")
             .select("doc", "doc_id", "other_id", "start", "end", "n_words", "similarity"))
 

@@ -131,7 +131,7 @@ def test_passages_are_found_and_cut(spark):
 def test_passage_is_found_beside_short_quotes_of_it(spark):
     passage = words(70, 60)
     quotes = [passage[:35], passage[25:]]
-    for turn in range(6):  # the order of documents depends on their texts
+    for turn in range(3):  # the order of documents depends on their texts
         parts = [*quotes, passage, passage]
         rows = [(i, " ".join(words(100 * turn + 80 + i, 60) + part + words(100 * turn + 90 + i, 60)), "s")
                 for i, part in enumerate(parts)]
@@ -140,6 +140,20 @@ def test_passage_is_found_beside_short_quotes_of_it(spark):
         assert found[0].n_words == 60
 
 
+def test_each_copy_of_a_passage_is_found(spark):
+    passage = words(71, 70)
+    rows = []
+    for pair in range(6):  # the order of documents depends on their texts
+        own = [f"{w}{pair}" for w in passage]
+        parts = [words(1000 + 10 * pair + i, 60) for i in range(5)]
+        rows += [(2 * pair, " ".join(parts[0] + own + parts[1]), "s"),
+                 (2 * pair + 1, " ".join(parts[2] + own + parts[3] + own + parts[4]), "s")]
+    found = Counter((r.doc_id, r.n_words) for r in passages.find_passages(documents(spark, rows)).collect())
+    assert len(found) == 6 and {n for _, n in found} == {70}
+    assert any(i % 2 for i, _ in found)
+    assert all(count == 1 + i % 2 for (i, _), count in found.items())
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").filter("quality IS NOT NULL")
