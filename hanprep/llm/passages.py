@@ -36,8 +36,13 @@ SHORTEST = 50
 SIMILARITY = 0.8
 WINDOW = 16
 LONGEST_GAP = 24
-# Words around a chain that an alignment may still reach.
+# Words between the seeds of a chain.
 MARGIN = WINDOW + SHINGLE + LONGEST_GAP
+# Added and missing words that an alignment beyond a chain may be off by, and its length.
+BAND = 8
+REACH = SHORTEST + BAND
+# Passages that are aligned at once.
+GROUP = 128
 
 
 def _lowest(hashes: np.ndarray) -> np.ndarray:
@@ -108,7 +113,10 @@ def _seed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain a document's links to each other document; keep chains of some length."""
+    """Chain a document's links to each other document.
+
+    Changed words leave few seeds, so a chain of one may belong to a passage.
+    """
     for batch in batches:
         out: dict[str, list] = {"doc": [], "other": [], "runs": []}
         for doc, links in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -116,17 +124,14 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             other, place, there = (fields.field(k).to_numpy(zero_copy_only=False) for k in range(3))
             order = np.argsort(other, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(other[order])) + 1):
-                if np.ptp(place[part]) + 2 * WINDOW + SHINGLE < SHORTEST:
-                    continue
                 runs = matching_runs(place[part].astype(np.int64), there[part].astype(np.int64),
                                      2 * WINDOW)
                 for chain in best_chains(runs, SHINGLE):
                     gaps = np.maximum(chain[1:, 0] - chain[:-1, 2], chain[1:, 1] - chain[:-1, 3])
                     for piece in np.split(chain, np.flatnonzero(gaps > MARGIN) + 1):
-                        if piece[-1, 2] - piece[0, 0] + 2 * WINDOW + SHINGLE >= SHORTEST:
-                            out["doc"].append(doc)
-                            out["other"].append(int(other[part[0]]))
-                            out["runs"].append(piece.ravel().tolist())
+                        out["doc"].append(doc)
+                        out["other"].append(int(other[part[0]]))
+                        out["runs"].append(piece.ravel().tolist())
         yield pa.record_batch([pa.array(out["doc"], pa.int64()), pa.array(out["other"], pa.int64()),
                                pa.array(out["runs"], pa.list_(pa.int64()))],
                               names=["doc", "other", "runs"])
@@ -141,36 +146,48 @@ def _other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py()
             if text != last:
                 last, words = text, word_hashes(np.frombuffer(text.encode(), np.uint8))[0]
-            first = max(0, runs[1] - MARGIN)
+            first = max(0, runs[1] - REACH - BAND)
             firsts.append(first)
-            cuts.append(words[first:runs[-1] + SHINGLE + MARGIN].tobytes())
+            cuts.append(words[first:runs[-1] + SHINGLE + REACH + BAND].tobytes())
         yield pa.record_batch([batch.column("doc"), batch.column("other_id"), batch.column("runs"),
                                pa.array(firsts, pa.int64()), pa.array(cuts, pa.binary())],
                               names=["doc", "other_id", "runs", "first", "words"])
 
 
-def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two sequences agree from their start, across single changed words.
+def _reach(pairs: list[tuple[np.ndarray, np.ndarray]], cost: int) -> np.ndarray:
+    """How far each two sequences agree from their start, across changed words.
 
-    Returns the length reached and the number of equal words in it.
+    An equal word counts 1, and a changed, added or missing one ``-cost``.
+    Returns rows of the length reached in the first sequence, that in the
+    second and the number of equal words.
     """
-    size = min(len(a), len(b))
-    same = a[:size] == b[:size]
-    score = np.cumsum(np.where(same, 1, -3))
-    if not size or score.max() <= 0:
-        return 0, 0
-    length = int(score.argmax()) + 1
-    return length, int(same[:length].sum())
-
-
-def align(mine: np.ndarray, theirs: np.ndarray, runs: np.ndarray) -> tuple[int, int, float]:
-    """First and last word (exclusive) of a chained passage, and the part that agrees."""
-    x, y = int(runs[0, 0]), int(runs[0, 1])
-    end_x, end_y = int(runs[-1, 2]) + SHINGLE, int(runs[-1, 3]) + SHINGLE
-    left, equal = _reach(mine[max(0, x - MARGIN):x][::-1], theirs[max(0, y - MARGIN):y][::-1])
-    right, more = _reach(mine[end_x:end_x + MARGIN], theirs[end_y:end_y + MARGIN])
-    equal += more
-    longer = left + right
+    mine = np.zeros((len(pairs), REACH), np.uint64)
+    theirs = np.ones((len(pairs), REACH + 2 * BAND), np.uint64)  # differs from what fills ``mine``
+    for row, (a, b) in enumerate(pairs):
+        mine[row, :min(len(a), REACH)] = a[:REACH]
+        theirs[row, BAND:BAND + min(len(b), REACH + BAND)] = b[:REACH + BAND]
+    # A value holds the score and, in its last ten bits, the number of equal words.
+    shifts, change = np.arange(2 * BAND + 1), cost << 10
+    added = (shifts * change).astype(np.int32)
+    values = np.where(shifts < BAND, -1 << 24, -(shifts - BAND) * change).astype(np.int32)
+    values = np.repeat(values[None], len(pairs), axis=0)
+    best, ends = np.zeros(len(pairs), np.int32), np.zeros((len(pairs), 2), np.int64)
+    for i in range(REACH):
+        same = mine[:, i, None] == theirs[:, i:i + len(shifts)]
+        after = values + np.where(same, 1025, -change).astype(np.int32)
+        after[:, :-1] = np.maximum(after[:, :-1], values[:, 1:] - change)
+        values = np.maximum.accumulate(after + added, axis=1) - added
+        top = values.max(axis=1)
+        better = np.flatnonzero(top > best)
+        best[better] = top[better]
+        ends[better, 0] = i + 1
+        ends[better, 1] = i + 1 - BAND + values[better].argmax(axis=1)
+    return np.c_[ends, best & 1023]
+
+
+def _inside(mine: np.ndarray, theirs: np.ndarray, runs: np.ndarray) -> tuple[int, int]:
+    """Number of equal words between a chain's ends, and the words compared."""
+    equal = longer = 0
     for k, (a, b, last_a, last_b) in enumerate(runs.tolist()):
         equal += int((mine[a:last_a + SHINGLE] == theirs[b:last_b + SHINGLE]).sum())
         longer += last_a + SHINGLE - a
@@ -179,30 +196,63 @@ def align(mine: np.ndarray, theirs: np.ndarray, runs: np.ndarray) -> tuple[int,
             gap_b = theirs[last_b + SHINGLE:runs[k + 1, 1]]
             equal += common_length(gap_a, gap_b)
             longer += max(len(gap_a), len(gap_b))
-    return x - left, end_x + right, equal / max(1, longer)
+    return equal, longer
+
+
+def align(chains: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[int, int, float]]:
+    """First and last word (exclusive) of chained passages, and the part that agrees.
+
+    A chain comes with the words of both documents.  Where a passage would be
+    too short, its ends may hold as many changed words as equal ones.
+    """
+    sides = []
+    for mine, theirs, runs in chains:
+        x, y = int(runs[0, 0]), int(runs[0, 1])
+        end_x, end_y = int(runs[-1, 2]) + SHINGLE, int(runs[-1, 3]) + SHINGLE
+        sides += [(mine[max(0, x - REACH):x][::-1], theirs[max(0, y - REACH - BAND):y][::-1]),
+                  (mine[end_x:end_x + REACH], theirs[end_y:end_y + REACH + BAND])]
+    reached = _reach(sides, 3).reshape(-1, 2, 3)
+    spans = np.array([runs[-1, 2] + SHINGLE - runs[0, 0] for _, _, runs in chains])
+    short = np.flatnonzero(spans + reached[:, :, 0].sum(axis=1) < SHORTEST)
+    if len(short):
+        reached[short] = _reach([sides[2 * i + k] for i in short for k in (0, 1)], 1).reshape(-1, 2, 3)
+    out = []
+    for (mine, theirs, runs), (left, right), span in zip(chains, reached.tolist(), spans.tolist()):
+        first, last = int(runs[0, 0]) - left[0], int(runs[0, 0]) + span + right[0]
+        if last - first < SHORTEST:
+            out.append((first, last, 0.0))
+            continue
+        equal, longer = _inside(mine, theirs, runs)
+        longer += max(left[:2]) + max(right[:2])
+        out.append((first, last, (equal + left[2] + right[2]) / longer))
+    return out
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Align each chain and give the passage's place in the document's characters."""
     last = None
-    for batch in batches:
-        out = []
-        columns = [batch.column(c).to_pylist() for c in ("doc", "other_id", "runs", "first", "words")]
-        for doc, other, runs, first, theirs, text in zip(*columns, batch.column("text")):
-            text = text.as_py()
-            if text != last:
-                last, raw = text, text.encode()
-                words, starts, ends = word_hashes(np.frombuffer(raw, np.uint8))
-            chain = np.array(runs, np.int64).reshape(-1, 4)
-            chain[:, [1, 3]] -= first
-            a, b, agree = align(words, np.frombuffer(theirs, np.uint64), chain)
-            if b - a >= SHORTEST and agree >= SIMILARITY:
-                start = len(raw[:starts[a]].decode())
-                out.append((doc, other, start, start + len(raw[starts[a]:ends[b - 1]].decode()),
-                            b - a, min(1.0, agree)))
-        kinds = [pa.int64()] * 5 + [pa.float64()]
-        yield pa.record_batch([pa.array([row[k] for row in out], kind) for k, kind in enumerate(kinds)],
-                              names=["doc", "other_id", "start", "end", "n_words", "similarity"])
+    for whole in batches:
+        for at in range(0, whole.num_rows, GROUP):
+            batch = whole.slice(at, GROUP)
+            chains, places, out = [], [], []
+            columns = [batch.column(c).to_pylist() for c in ("doc", "other_id", "runs", "first", "words")]
+            for doc, other, runs, first, theirs, text in zip(*columns, batch.column("text")):
+                text = text.as_py()
+                if text != last:
+                    last, raw = text, text.encode()
+                    words, starts, ends = word_hashes(np.frombuffer(raw, np.uint8))
+                chain = np.array(runs, np.int64).reshape(-1, 4)
+                chain[:, [1, 3]] -= first
+                chains.append((words, np.frombuffer(theirs, np.uint64), chain))
+                places.append((doc, other, raw, starts, ends))
+            for (doc, other, text, begins, stops), (a, b, agree) in zip(places, align(chains)):
+                if b - a >= SHORTEST and agree >= SIMILARITY:
+                    start = len(text[:begins[a]].decode())
+                    out.append((doc, other, start, start + len(text[begins[a]:stops[b - 1]].decode()),
+                                b - a, min(1.0, agree)))
+            kinds = [pa.int64()] * 5 + [pa.float64()]
+            yield pa.record_batch([pa.array([row[k] for row in out], kind) for k, kind in enumerate(kinds)],
+                                  names=["doc", "other_id", "start", "end", "n_words", "similarity"])
 
 
 def _document_key(doc_id: Column, text: Column) -> Column:

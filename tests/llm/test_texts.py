@@ -154,6 +154,20 @@ def test_each_copy_of_a_passage_is_found(spark):
     assert all(count == 1 + i % 2 for (i, _), count in found.items())
 
 
+def test_passages_with_changes_near_their_ends_are_found(spark):
+    rows = []
+    for i in range(48):
+        passage, outside = words(2000 + i, 52), [words(3000 + 4 * i + k, 60) for k in range(4)]
+        changed = [*passage[:i + 2], f"added{i}", *passage[i + 2:]]
+        if i % 4 == 0:
+            changed[2] = changed[-3] = f"other{i}"
+        rows += [(2 * i, " ".join(outside[0] + passage + outside[1]), "s"),
+                 (2 * i + 1, " ".join(outside[2] + changed + outside[3]), "s")]
+    found = passages.find_passages(documents(spark, rows)).collect()
+    assert sorted(r.doc_id // 2 for r in found) == list(range(48))
+    assert all(r.doc_id // 2 == r.other_id // 2 and 50 <= r.n_words <= 54 for r in found)
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").filter("quality IS NOT NULL")
