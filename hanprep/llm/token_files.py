@@ -10,12 +10,14 @@ and pages are small enough for the page index to skip most of a file when a
 few documents are read, and reading numbers alone touches no ids.
 
 Defined cases: a null text is an empty one and has the end id only; documents
-with equal ids are ordered by text; an empty corpus gives an empty folder.
+with equal ids are ordered by text; an empty corpus gives an empty folder.  The
+name of an added token, such as an end mark, in a text becomes that token's id.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -69,12 +71,10 @@ def _token_bounds(data: np.ndarray) -> np.ndarray:
     return begins
 
 
-def segment_tokenizer(definition: str) -> SegmentEncoder:
+def segment_tokenizer(definition: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """An encoder for a byte-level BPE tokenizer of the tokenizers library."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
     merge = tokenizer.model.tokenize
 
     def letters(segment: str) -> str:
@@ -93,7 +93,27 @@ def segment_tokenizer(definition: str) -> SegmentEncoder:
             found[i] = encoded.ids
         lengths = np.array([len(ids) for ids in found], np.int64)
         return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
-    return SegmentEncoder(_token_bounds, encode)
+    by_segments = SegmentEncoder(_token_bounds, encode)
+    names = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not names:
+        return by_segments
+    has_name = re.compile("|".join(map(re.escape, names))).search
+
+    def encode_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Segments would cut a token's name, so texts with one are encoded whole.
+        whole = [i for i, text in enumerate(texts) if has_name(text)]
+        if not whole:
+            return by_segments(texts)
+        rest = list(texts)
+        for i in whole:
+            rest[i] = ""
+        ids, lengths = by_segments(rest)
+        found = [tokenizer.encode(texts[i], add_special_tokens=False).ids for i in whole]
+        sizes = [len(f) for f in found]
+        ids = np.insert(ids, np.repeat(np.cumsum(lengths)[whole], sizes), np.concatenate(found))
+        lengths[whole] = sizes
+        return ids, lengths
+    return encode_texts
 
 
 def _encoding(definition: str,

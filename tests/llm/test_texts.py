@@ -43,12 +43,12 @@ def test_subwords_equal_the_library():
 
 def test_token_files_round_trip(spark, tmp_path):
     rows = [(None, "no id", "s"), (5, None, "s"), (5, "same id", "s"), (5, "same id", "s"),
-            *[(100 - i, t, "s") for i, t in enumerate(ODD_TEXTS)]]
+            *[(100 - i, t, "s") for i, t in enumerate(ODD_TEXTS)],
+            (200, "one <|endoftext|> two<|endoftext|>", "s"), (201, "after it", "s")]
     path = str(tmp_path / "tokens")
     token_files.write_token_files(documents(spark, rows), token_files.read_definition(), path)
     found = token_files.read_token_files(spark, path).orderBy("start").collect()
     library = Tokenizer.from_str(token_files.read_definition())
-    library.encode_special_tokens = True
     expected = Counter((i, tuple(library.encode(t or "", add_special_tokens=False).ids + [0])) for i, t, _ in rows)
     assert Counter((r.doc_id, tuple(r.ids)) for r in found) == expected
     assert [r.start for r in found] == [0, *itertools.accumulate(r.n_tokens for r in found)][:-1]
