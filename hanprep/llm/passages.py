@@ -259,6 +259,13 @@ def _document_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows of numbers as columns, which take less room than a checkpoint."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _first_links(seeds: DataFrame) -> DataFrame:
     """Link each place of a seed to the first document that holds it."""
     first = (seeds.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"))
@@ -283,12 +290,12 @@ def find_passages(docs: DataFrame) -> DataFrame:
      .write.option("compression", "none").parquet(path))
     seeds = spark.read.parquet(path)
     common = seeds.groupBy("seed").count().filter("count > 1")
-    shared = materialize(seeds.join(common, "seed"))
+    shared = _stored(seeds.join(common, "seed"), "shared-seeds")
     # With two holders, the first one is the only partner.
     pairs = (shared.filter("count > 2").groupBy("doc")
              .agg(F.collect_list(F.struct("place", "seed")).alias("seeds"))
              .mapInArrow(_seed_pairs, "seed bigint, doc bigint, place int"))
-    links = (_first_links(shared).unionByName(_first_links(materialize(pairs))).distinct()
+    links = (_first_links(shared).unionByName(_first_links(_stored(pairs, "seed-pairs")))
              .groupBy("doc").agg(F.collect_list(F.struct("other", "place", "there")).alias("links")))
     chains = materialize(links.mapInArrow(_chains, "doc bigint, other bigint, runs array<bigint>"))
 
