@@ -168,22 +168,21 @@ def _nodes(members: DataFrame) -> DataFrame:
 
 def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest the ids of each node, which come one after another."""
-    node, digest = None, hashlib.sha256()
-
-    def done() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist(
-            [{"depth": node[0], "mark": node[1], "ends_sha256": digest.hexdigest()}], schema)
     schema = pa.schema([("depth", pa.int64()), ("mark", pa.list_(pa.int64())), ("ends_sha256", pa.string())])
+    node, digest, done = None, hashlib.sha256(), []
     for batch in batches:
         for depth, mark, conv_id in zip(*[c.to_pylist() for c in batch.columns]):
             if (depth, mark) == node:
                 digest.update(f",{conv_id}".encode())
                 continue
             if node:
-                yield done()
+                done.append((*node, digest.hexdigest()))
             node, digest = (depth, mark), hashlib.sha256(str(conv_id).encode())
+        if done:
+            yield pa.record_batch(list(map(list, zip(*done))), schema=schema)
+            done = []
     if node:
-        yield done()
+        yield pa.record_batch([[node[0]], [node[1]], [digest.hexdigest()]], schema=schema)
 
 
 def prefix_trie(turns: DataFrame, heads: DataFrame) -> DataFrame:
