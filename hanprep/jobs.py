@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hanprep.plans import classifier, companies, datasets, generation_log, questions, resumes, runs
+from hanprep.plans import (
+    classifier, companies, crawling, datasets, fact_check, generation_log, questions, resumes, runs, top_up,
+)
 from hanprep.streaming import call_log
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -36,6 +38,7 @@ JOBS: dict[str, Job] = {
     "feedback_dataset": datasets.feedback_dataset,
     "levelled_feedback_dataset": datasets.levelled_feedback_dataset,
     "category_yield": datasets.category_yield,
+    "levelled_top_up": top_up.levelled_top_up,
     # streams over the call log
     "call_log_stream": call_log.call_log_stream,
     "hourly_calls_stream": call_log.hourly_calls_stream,
@@ -57,6 +60,8 @@ JOBS: dict[str, Job] = {
     "levelled_generation_run": runs.levelled_generation_run,
     # company pages
     "link_profile_freshness": companies.link_profile_freshness,
+    "profile_fetch_queue": crawling.profile_fetch_queue,
+    "listing_changes": crawling.listing_changes,
     "extract_cards": companies.extract_cards,
     "page_name_sets": companies.page_name_sets,
     "append_listings": companies.append_listings,
@@ -79,6 +84,7 @@ JOBS: dict[str, Job] = {
     "resume_page_gaps": resumes.resume_page_gaps,
     "resume_reply_validation": resumes.resume_reply_validation,
     "resume_facts": resumes.resume_facts,
+    "resume_fact_check": fact_check.resume_fact_check,
     "resume_chunks": resumes.resume_chunks,
     "extract_resume": resumes.extract_resume,
 }

@@ -33,7 +33,7 @@ from hanprep.plans.questions import (
     checked_temperature, expand, split_questions,
 )
 from hanprep.session import scratch_path
-from hanprep.sources.files import finished_folders, run_manifest, write_json_array
+from hanprep.sources.files import finished_folders, write_json_array
 from hanprep.sources.tables import QUESTION_BANK, read_table
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ class ResultStore:
             f"{self.path}/{kind}={uuid.uuid4().hex}")
 
 
-def _complete(results: DataFrame) -> DataFrame:
+def complete(results: DataFrame) -> DataFrame:
     return results.filter((F.col("answer_status") == "ok") & (F.col("feedback_status") == "ok"))
 
 
@@ -126,7 +126,7 @@ def run_waves(slots: DataFrame, backend, store: ResultStore, cap: int | None,
         for wave in range(waves):
             send(left.filter(F.pmod(F.xxhash64(*SLOT_KEY), F.lit(waves)) == wave))
         return store.results()
-    while (want := cap - _complete(store.results()).count()) > 0:
+    while (want := cap - complete(store.results()).count()) > 0:
         # the next `want` slots: a bounded top-k
         batch = pending().orderBy("qid", "level", "sample_idx").limit(want)
         if batch.isEmpty():
@@ -141,7 +141,7 @@ def levelled_slots(bank: DataFrame) -> DataFrame:
 
 
 def numbered_pairs(results: DataFrame, cap: int | None, order: list[str]) -> DataFrame:
-    done = _complete(results)
+    done = complete(results)
     rows = number_rows(done, [], order, seq_col="seq")
     if cap is not None:
         rows = rows.filter(F.col("seq") <= cap)
@@ -207,7 +207,7 @@ def instruction_run(bank: DataFrame, backend, store_path: str, prompts: PromptSe
     for r in range(max_rounds):
         store = ResultStore(bank.sparkSession, f"{store_path.rstrip('/')}/round={r}")
         results = run_waves(slots, backend, store, None, prompts.answer, prompts, settings, attempt=r)
-        rounds.append(_complete(results).withColumn("round", F.lit(r)))
+        rounds.append(complete(results).withColumn("round", F.lit(r)))
         slots = (results.filter("NOT (answer_status = 'ok' AND feedback_status <=> 'ok')")
                  .select("qid", "level", "sample_idx", "question",
                          F.lit(None).cast("double").alias("temperature")))
@@ -231,8 +231,7 @@ def levelled_generation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     bank = read_table(spark, base_dir, QUESTION_BANK)
     root = scratch_path(spark, "levelled-run")
     rows = levelled_run(bank, HashBackend(), f"{root}/results")
-    run_manifest(write_feedback_batches(rows.withColumn("run_id", F.lit(0).cast("long")),
-                                        f"{root}/files", resume=True))
+    write_feedback_batches(rows.withColumn("run_id", F.lit(0).cast("long")), f"{root}/files")
     return rows
 
 

@@ -7,9 +7,7 @@ reader with a declared schema skips the header line and never sees it.
 Values are written exactly: no trimming, doubled quotes inside quoted values,
 ``""`` for an empty string and nothing for null, so both survive a round trip.
 
-JSON outputs are arrays of records with non-ASCII text unescaped.  Batch files
-of at most 200 records are written by the tasks themselves, one file per batch,
-through Arrow's file-system layer, so no data passes through the Spark driver.
+JSON outputs are arrays of records with non-ASCII text unescaped.
 """
 
 from __future__ import annotations
@@ -130,60 +128,6 @@ def _plain(v):
     return v
 
 
-def run_manifest(manifest: DataFrame) -> None:
-    """Compute a writer's manifest, which writes its files, without collecting it."""
-    manifest.write.format("noop").mode("overwrite").save()
-
-
-def write_json_groups(df: DataFrame, path: str, group_cols: Sequence[str], order_by: Sequence[str],
-                      keys: dict[str, str], file_name: Callable[[tuple], str],
-                      indent: int = 4, keep_unchanged: bool = False) -> DataFrame:
-    """Write one JSON-array file per group, named by ``file_name(group values)``.
-
-    Groups must be small (for example batches of 200 rows): each is formatted
-    and written by one task with Arrow's file system, to a temporary name
-    first and then moved into place, so a retried task rewrites the same file.
-    With ``keep_unchanged`` a file that already has its group's content is left as
-    it is; one from before rows were added is rewritten.  Returns a manifest: the group values, the number of
-    records and whether the file was written in this run.  The files are
-    written when the manifest is computed (``run_manifest`` does only that).
-    """
-    group_cols = list(group_cols)
-    columns = list(keys)
-    fields = {f.name: f for f in df.schema.fields}
-    manifest = StructType([fields[c] for c in group_cols]
-                          + [StructField("records", IntegerType()),
-                             StructField("file", StringType()),
-                             StructField("written", StringType())])
-    root = path.rstrip("/")
-
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        from pyarrow import fs as pafs
-        pdf = pdf.sort_values(list(order_by), kind="mergesort")
-        group = tuple(_plain(pdf[c].iloc[0]) for c in group_cols)
-        target = f"{root}/{file_name(group)}"
-        filesystem, target_path = pafs.FileSystem.from_uri(file_uri(target))
-        records = [{keys[c]: _plain(v) for c, v in zip(columns, row)}
-                   for row in pdf[columns].itertuples(index=False)]
-        content = json_array_text(records, indent).encode("utf-8")
-        written = "yes"
-        if keep_unchanged and filesystem.get_file_info(target_path).type != pafs.FileType.NotFound:
-            with filesystem.open_input_file(target_path) as stored:
-                written = "no" if stored.read() == content else "yes"
-        if written == "yes":
-            filesystem.create_dir(target_path.rsplit("/", 1)[0], recursive=True)
-            temp = f"{target_path}.tmp-{abs(hash(group))}"
-            with filesystem.open_output_stream(temp) as out:
-                out.write(content)
-            filesystem.move(temp, target_path)
-        row = {c: [v] for c, v in zip(group_cols, group)}
-        row.update(records=[len(pdf)], file=[target], written=[written])
-        return pd.DataFrame(row)
-
-    needed = list(dict.fromkeys([*group_cols, *order_by, *columns]))
-    return df.select(*needed).groupBy(*group_cols).applyInPandas(write_group, manifest)
-
-
 def finished_folders(path: str, prefix: str) -> list[str]:
     """Names of the folders under ``path`` that a Spark writer has completed, sorted."""
     from pyarrow import fs as pafs

@@ -2,10 +2,13 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hanprep.plans import datasets
+from hanprep.sources.editions import publish_json_files, published_folder, read_published_files
 from hanprep.sources.files import BOM, read_csv_strings, write_csv, write_json_array
 from tests.conftest import rows_of
 
@@ -26,7 +29,6 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
 
 @pytest.mark.parametrize("n,files", [(0, 0), (200, 1), (201, 2), (1096, 6)])
 def test_batch_files(spark, tmp_path, n, files):
-    from pyspark.sql import functions as F
     from hanprep.operators.ordering import batch_number
     rows = (spark.range(1, n + 1).select(
         F.lit(1).cast("long").alias("run_id"), F.col("id").cast("int").alias("seq"),
@@ -34,8 +36,8 @@ def test_batch_files(spark, tmp_path, n, files):
         F.lit("q").alias("question"), F.lit("a").alias("answer"), F.lit("f").alias("feedback"))
         .withColumn("batch_no", batch_number("seq")))
     path = str(tmp_path / "b")
-    datasets.write_feedback_batches(rows, path).collect()
-    folder = os.path.join(path, "run_id=1")
+    datasets.write_feedback_batches(rows, path)
+    folder = os.path.join(published_folder(path), "run_id=1")
     written = sorted(os.listdir(folder)) if os.path.exists(folder) else []
     assert len(written) == files
     if files:
@@ -169,13 +171,43 @@ def test_json_array_is_the_same_from_several_files(spark, tmp_path):
         assert files > 2 or n < 500
 
 
-def test_resumed_batches_take_up_added_rows(spark, tmp_path):
+def test_readers_see_whole_editions_only(spark, tmp_path):
     # made-up dataset rows
-    rows = spark.range(1, 151).selectExpr("1L AS run_id", "1 AS batch_no", "int(id) AS seq", "1 AS level",
+    rows = spark.range(1, 451).selectExpr("int(id) AS seq", "int((id - 1) div 200) + 1 AS batch_no", "1 AS level",
                                           "'q' AS question", "'a' AS answer", "concat('f', id) AS feedback")
-    out = str(tmp_path / "batches")
-    written = []
-    for part in (rows.filter("seq <= 100"), rows, rows):
-        written.append([r.written for r in datasets.write_feedback_batches(part, out, resume=True).collect()])
-    assert written == [["yes"], ["yes"], ["no"]]
-    assert [len(v) for v in _json_files(out).values()] == [150]
+    path = str(tmp_path / "batches")
+
+    def publish(part, name="file_%d.json"):
+        publish_json_files(part, path, F.format_string(name, "batch_no"), ["seq"], datasets.LEVELLED_KEYS)
+
+    def sizes():
+        return sorted(len(json.loads(r.content)) for r in read_published_files(spark, path).collect())
+    assert sizes() == []
+    publish(rows)
+    assert sizes() == [50, 200, 200]
+    # One file has the name of another one's folder, so one of the two can't be written.
+    clash = F.when(F.col("seq") > 300, "file_1.json/more.json").otherwise("file_1.json")
+    with pytest.raises(Exception):
+        publish_json_files(rows, path, clash, ["seq"], datasets.LEVELLED_KEYS)
+    assert sizes() == [50, 200, 200] and len(os.listdir(path)) == 1
+    publish(rows.filter("seq <= 150"))
+    assert sizes() == [150]
+    publish(rows.limit(0))
+    assert sizes() == []
+
+
+def test_damaged_batch_files_are_told(spark, sf001, tmp_path):
+    path = str(tmp_path)
+    rows = datasets.levelled_feedback_dataset(spark, sf001, path)
+    first, second, third = sorted(Path(published_folder(path)).rglob("*.json"))[:3]
+    # Damage made for the test: a cut file, a changed answer and a missing record.
+    first.write_text(first.read_text("utf-8")[:-20], "utf-8")
+    records = json.loads(second.read_text("utf-8"))
+    records[0]["사용자 답변"] += "!"
+    second.write_text(json.dumps(records), "utf-8")
+    third.write_text(json.dumps(json.loads(third.read_text("utf-8"))[1:]), "utf-8")
+    for crc in Path(path).rglob(".*.crc"):
+        crc.unlink()
+    found = datasets.check_batch_files(spark, path, rows).collect()
+    assert len(found) == rows.select("run_id", "batch_no").distinct().count()
+    assert sum(not r.valid for r in found) == 3
