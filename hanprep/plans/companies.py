@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hanprep.functions.figures import korean_amount
 from hanprep.functions.text import first_token, join_nonblank, strip_text
+from hanprep.operators.asof import latest_event
 from hanprep.operators.extract import Field, extract_cards as extract_page_cards, extract_fields
 from hanprep.operators.ordering import number_rows
 from hanprep.session import materialize, scratch_path, spread
@@ -497,19 +498,12 @@ def company_details(spark: SparkSession, base_dir: str, output: str | None = Non
 
 
 def page_ages(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """The page that was current for each link when its list was saved, and its age.
-
-    A url's fetches travel as one array of times and ids, without page bodies,
-    so that a link meets them in one row however often either is repeated.
-    """
-    fetches = (pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
-               .select(F.col("url").alias("_url"), F.struct("fetched_at", "page_id").alias("fetch"))
-               .groupBy("_url").agg(F.collect_set("fetch").alias("_fetches")))
-    earlier = F.filter("_fetches", lambda f: f["fetched_at"] <= F.col("saved_at"))
-    dated = (links.withColumn("_url", strip_text("url")).join(fetches, "_url", "left")
-             .select("list_id", "line_no", "saved_at", F.array_max(earlier).alias("_page"))
-             .select("list_id", "line_no", "_page.page_id", "_page.fetched_at",
-                     (F.col("saved_at") - F.col("_page.fetched_at")).alias("_age")))
+    """The page that was current for each link when its list was saved, and its age."""
+    fetches = successful(pages).select(F.col("url").alias("_url"), "fetched_at", "page_id")
+    saved = links.select("list_id", "line_no", "saved_at", strip_text("url").alias("_url"))
+    dated = (latest_event(saved, fetches, "_url", "saved_at", "fetched_at", "page_id")
+             .select("list_id", "line_no", "event.page_id", "event.fetched_at",
+                     (F.col("saved_at") - F.col("event.fetched_at")).alias("_age")))
     # Taken from the interval, the seconds don't depend on the session's time zone.
     seconds = F.expr("extract(DAY FROM _age) * 86400L + extract(HOUR FROM _age) * 3600 "
                      "+ extract(MINUTE FROM _age) * 60 + floor(extract(SECOND FROM _age))")
@@ -518,7 +512,7 @@ def page_ages(links: DataFrame, pages: DataFrame) -> DataFrame:
 
 def link_profile_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """How old each saved link's current profile page was when the list was saved."""
-    return page_ages(read_table(spark, base_dir, SAVED_LINKS), _profiles(spark, base_dir))
+    return page_ages(read_table(spark, base_dir, SAVED_LINKS), read_table(spark, base_dir, PROFILE_PAGES))
 
 
 # ---------------------------------------------------------------- sinks

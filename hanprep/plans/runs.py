@@ -29,8 +29,9 @@ from hanprep.operators.generation import (
 from hanprep.operators.ordering import batch_number, number_rows
 from hanprep.plans.datasets import BATCH_ROWS, INSTRUCTION, write_feedback_batches
 from hanprep.plans.questions import (
-    LEVELLED_STUB_SQL, SAMPLES_PER_QUESTION, SHORT_PROMPTS, PromptSet, add_feedback, answer_prompt,
-    checked_temperature, expand, split_questions,
+    INSTRUCTION_PROMPTS, LEVELLED_PROMPTS, LEVELLED_STUB_SQL, SAMPLES_PER_QUESTION, SHORT_PROMPTS,
+    SINGLE_PAIR_PROMPTS, PromptSet, add_feedback, answer_prompt, checked_temperature, expand,
+    split_questions,
 )
 from hanprep.session import scratch_path
 from hanprep.sources.files import finished_folders, write_json_array
@@ -149,8 +150,8 @@ def numbered_pairs(results: DataFrame, cap: int | None, order: list[str]) -> Dat
 
 
 def levelled_run(bank: DataFrame, backend, store_path: str, cap: int | None = None,
-                 prompts: PromptSet = SHORT_PROMPTS,
-                 settings: GenerationSettings | None = None) -> DataFrame:
+                 prompts: PromptSet = LEVELLED_PROMPTS,
+                 settings: GenerationSettings = LEVELLED_SETTINGS) -> DataFrame:
     """The level-graded dataset generated from ``bank``, at most ``cap`` rows.
 
     Columns: ``seq``, ``batch_no``, ``qid``, ``level``, ``question``,
@@ -173,8 +174,8 @@ def question_slots(bank: DataFrame, samples: int = 1) -> DataFrame:
 
 
 def single_pair_run(bank: DataFrame, backend, store_path: str, cap: int | None = None,
-                    prompts: PromptSet = SHORT_PROMPTS,
-                    settings: GenerationSettings | None = None, output: str | None = None) -> DataFrame:
+                    prompts: PromptSet = SINGLE_PAIR_PROMPTS,
+                    settings: GenerationSettings = SINGLE_PAIR_SETTINGS, output: str | None = None) -> DataFrame:
     """One answer/feedback pair per question with text, in question order.
 
     Questions whose answer or feedback fails are left out; ``cap`` bounds the
@@ -194,8 +195,8 @@ def single_pair_run(bank: DataFrame, backend, store_path: str, cap: int | None =
     return rows
 
 
-def instruction_run(bank: DataFrame, backend, store_path: str, prompts: PromptSet = SHORT_PROMPTS,
-                    settings: GenerationSettings | None = None, max_rounds: int = INSTRUCTION_ROUNDS,
+def instruction_run(bank: DataFrame, backend, store_path: str, prompts: PromptSet = INSTRUCTION_PROMPTS,
+                    settings: GenerationSettings = INSTRUCTION_SETTINGS, max_rounds: int = INSTRUCTION_ROUNDS,
                     output: str | None = None) -> DataFrame:
     """Instruction records of five samples per question with text.
 
@@ -230,7 +231,7 @@ def levelled_generation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     its results stored and its batch files written under the shared folder."""
     bank = read_table(spark, base_dir, QUESTION_BANK)
     root = scratch_path(spark, "levelled-run")
-    rows = levelled_run(bank, HashBackend(), f"{root}/results")
+    rows = levelled_run(bank, HashBackend(), f"{root}/results", prompts=SHORT_PROMPTS)
     write_feedback_batches(rows.withColumn("run_id", F.lit(0).cast("long")), f"{root}/files")
     return rows
 

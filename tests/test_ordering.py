@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hanprep.operators.asof import latest_event
 from hanprep.operators.ordering import first_rows, number_rows
 
 
@@ -37,3 +38,16 @@ def test_first_rows_with_per_group_limit(spark, rows):
     got = first_rows(df, ["g"], ["k"], bound=100, limit=F.col("cap"), salt_buckets=4)
     want = _expected(rows, limit=lambda g: min(100, g * 7 + 5))
     assert sorted(map(tuple, got.select("g", "k", "seq").collect())) == want
+
+
+def test_latest_event_across_tasks(spark):
+    chance = random.Random(8)
+    times = [chance.randint(0, 40) for _ in range(300)]
+    events = [(chance.choice(["a", "b", None]) if i % 3 else "a", t, i) for i, t in enumerate(times)]
+    rows = [(i, chance.choice(["a", "b", "c", None]), chance.randint(-5, 45), 1) for i in range(400)]
+    expected = {(i, k, at, e, max(((t, n) for key, t, n in events if key == k and k and t <= at), default=None))
+                for i, k, at, e in rows}
+    found = latest_event(spark.createDataFrame(rows, "id int, name string, at int, event int").drop("event"),
+                         spark.createDataFrame(events, "name string, seen int, n int").filter("name IS NOT NULL"),
+                         "name", "at", "seen", "n")
+    assert {(r.id, r.name, r.at, 1, r.event and tuple(r.event)) for r in found.collect()} == expected

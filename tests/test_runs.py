@@ -8,7 +8,7 @@ from hanprep.plans import questions as q
 from hanprep.plans import runs
 from hanprep.plans.resumes import extraction_run
 from hanprep.plans.runs import (
-    LEVELLED_SETTINGS, SINGLE_PAIR_SETTINGS, ResultStore, levelled_run, levelled_slots, run_waves,
+    ResultStore, levelled_run, levelled_slots, run_waves,
     single_pair_run,
 )
 from tests.conftest import rows_of
@@ -52,7 +52,7 @@ def _sequential(bank_rows, cap):
 
 def test_uncapped_run_equals_stub_pairs(spark, tmp_path):
     bank = _bank(spark, 12)
-    rows = levelled_run(bank, HashBackend(), str(tmp_path / "s"))
+    rows = levelled_run(bank, HashBackend(), str(tmp_path / "s"), prompts=q.SHORT_PROMPTS)
     got = rows_of(rows.select("qid", "level", "question", "answer", "feedback"))
     assert got == rows_of(q.levelled_pairs(bank, HashBackend()))
 
@@ -61,7 +61,7 @@ def test_capped_run_matches_sequential_loop(spark, tmp_path):
     bank_rows = [(i, f"question {i}") for i in range(1, 16)]
     bank = spark.createDataFrame(bank_rows, "qid long, question string")
     backend = Counting(spark)
-    rows = levelled_run(bank, backend, str(tmp_path / "s"), cap=17)
+    rows = levelled_run(bank, backend, str(tmp_path / "s"), cap=17, prompts=q.SHORT_PROMPTS)
     want, attempted = _sequential(bank_rows, 17)
     got = [tuple(r)[2:] for r in rows.orderBy("seq").collect()]
     assert got == want
@@ -96,7 +96,8 @@ def test_instruction_run_builds_records_from_filled_slots(spark, tmp_path):
     from hanprep.plans.datasets import INSTRUCTION
     from hanprep.plans.runs import instruction_run
     bank = _bank(spark, 4)
-    records = {(r.qid, r.sample_idx): r for r in instruction_run(bank, HashBackend(), str(tmp_path / "s")).collect()}
+    records = {(r.qid, r.sample_idx): r for r in instruction_run(
+        bank, HashBackend(), str(tmp_path / "s"), q.SHORT_PROMPTS).collect()}
     filled = {(r.qid, r.sample_idx): r for r in q.fill(bank, HashBackend()).collect()}
     assert set(records) == set(filled)
     for key, rec in records.items():
@@ -109,9 +110,9 @@ def test_settings_reach_the_backend(spark, tmp_path):
     def backend(prompt, *, temperature, max_tokens, **_):
         return f"{temperature} {max_tokens}"
 
-    single = single_pair_run(_bank(spark, 1), backend, str(tmp_path / "a"), settings=SINGLE_PAIR_SETTINGS)
+    single = single_pair_run(_bank(spark, 1), backend, str(tmp_path / "a"))
     assert rows_of(single.select("answer", "feedback")) == [("0.7 500", "0.7 500")]
-    levels = levelled_run(_bank(spark, 1), backend, str(tmp_path / "b"), settings=LEVELLED_SETTINGS)
+    levels = levelled_run(_bank(spark, 1), backend, str(tmp_path / "b"))
     assert {r.level: (r.answer, r.feedback) for r in levels.collect()} == {
         level: (f"{t} 550", "0.5 550") for level, t in q.LEVEL_TEMPERATURES}
 
