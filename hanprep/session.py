@@ -25,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "hanprep",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.speculation", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -53,9 +54,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+_scratch_paths: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/hanprep-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark)}/hanprep-{name}-{uuid.uuid4().hex[:12]}"
+    _scratch_paths.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder that ``scratch_path`` named in this run.
+
+    Call it once everything made from the folder is itself stored.
+    """
+    if path not in _scratch_paths:
+        raise ValueError(f"not an intermediate folder of this run: {path}")
+    _scratch_paths.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

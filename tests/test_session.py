@@ -2,7 +2,7 @@
 
 import pytest
 
-from hanprep.session import checkpoint_dir
+from hanprep.session import checkpoint_dir, drop_scratch, scratch_path
 from hanprep.sources.files import file_uri
 
 
@@ -58,3 +58,17 @@ def test_file_uris():
     assert file_uri("/a/b") == "file:///a/b"
     assert file_uri("file:/a/b") == "file:///a/b"
     assert file_uri("s3://bucket/x") == "s3://bucket/x"
+
+
+def test_only_own_scratch_folders_are_dropped(spark, tmp_path):
+    path = scratch_path(spark, "numbers")
+    spark.range(3).write.parquet(path)
+    drop_scratch(spark, path)
+    with pytest.raises(Exception):
+        spark.read.parquet(path)
+    other = str(tmp_path / "kept")
+    spark.range(3).write.parquet(other)
+    for name in (other, path):
+        with pytest.raises(ValueError):
+            drop_scratch(spark, name)
+    assert spark.read.parquet(other).count() == 3
