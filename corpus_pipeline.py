@@ -13,7 +13,7 @@ from hanprep.llm.near_duplicates import keep_one_of_each
 from hanprep.llm.passages import cut_passages
 from hanprep.llm.quality import keep_good
 from hanprep.llm.subwords import encode_texts, read_model
-from hanprep.session import scratch_path
+from hanprep.session import drop_scratch, scratch_path
 from hanprep.sources.tables import read_table
 
 
@@ -57,9 +57,12 @@ STAGES = [
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run all stages on the stored documents, storing the result of each."""
-    docs = read_table(spark, base_dir, "documents")
+    docs, last = read_table(spark, base_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if last:
+            drop_scratch(spark, last)
+        last = path
     return docs

@@ -30,6 +30,8 @@ RANK_BUCKETS = 1 << 16
 # Documents above this part of their source's target are drawn first, so that
 # smaller ones can make up for the words by which a large one misses the target.
 LARGE_PART = 0.02
+# A plan of up to this many sources, about 200 bytes each, is sent to every task.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -180,6 +182,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     """
     plan = mixing_plan(materialize(docs.select(*_measured(docs, preference, seed))),
                        weights, share, max_copies)
+    if plan.count() <= BROADCAST_SOURCES:  # then the texts stay where they are
+        plan = F.broadcast(plan)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
                        *_measured(docs, preference, seed))
     return (with_copies(rows, plan, max_copies).filter("copies > 0")

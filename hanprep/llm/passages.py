@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from hanprep.llm.chains import best_chains, common_length, matching_runs
 from hanprep.llm.hashing import mix
 from hanprep.llm.words import SHINGLE, shingle_hashes, word_hashes
-from hanprep.session import materialize, scratch_path
+from hanprep.session import drop_scratch, materialize, scratch_path
 from hanprep.sources.tables import read_table
 
 SHORTEST = 50
@@ -259,10 +259,9 @@ def _document_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
+def _stored(rows: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
     """Write rows of numbers as columns, which take less room than a checkpoint."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.option("compression", compression).parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -285,19 +284,21 @@ def find_passages(docs: DataFrame) -> DataFrame:
     texts = docs.filter(F.col("text").isNotNull()).select(
         _document_key(F.col("doc_id"), F.col("text")).alias("doc"),
         F.col("doc_id").cast("long").alias("doc_id"), "text")
-    path = scratch_path(spark, "seeds")
-    (texts.select("doc", "text").mapInArrow(_seeds, "seed bigint, doc bigint, place int")
-     .write.option("compression", "none").parquet(path))
-    seeds = spark.read.parquet(path)
+    all_seeds, *rest = [scratch_path(spark, n) for n in ("seeds", "shared-seeds", "seed-pairs")]
+    seeds = _stored(texts.select("doc", "text")
+                    .mapInArrow(_seeds, "seed bigint, doc bigint, place int"), all_seeds, "none")
     common = seeds.groupBy("seed").count().filter("count > 1")
-    shared = _stored(seeds.join(common, "seed"), "shared-seeds")
+    shared = _stored(seeds.join(common, "seed"), rest[0])
+    drop_scratch(spark, all_seeds)
     # With two holders, the first one is the only partner.
     pairs = (shared.filter("count > 2").groupBy("doc")
              .agg(F.collect_list(F.struct("place", "seed")).alias("seeds"))
              .mapInArrow(_seed_pairs, "seed bigint, doc bigint, place int"))
-    links = (_first_links(shared).unionByName(_first_links(_stored(pairs, "seed-pairs")))
+    links = (_first_links(shared).unionByName(_first_links(_stored(pairs, rest[1])))
              .groupBy("doc").agg(F.collect_list(F.struct("other", "place", "there")).alias("links")))
     chains = materialize(links.mapInArrow(_chains, "doc bigint, other bigint, runs array<bigint>"))
+    for path in rest:
+        drop_scratch(spark, path)
 
     wanted = chains.select(F.explode(F.array("doc", "other")).alias("doc")).distinct()
     path = scratch_path(spark, "chained-texts")
@@ -345,6 +346,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def cut(texts, spans):
         return texts.combine(spans, _without)
+    cut = cut.asNondeterministic()  # else the filter below would cut every text once more
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
                        _document_key(docs["doc_id"], docs["text"]).alias("doc"))
     rows = rows.join(cuts, F.col("doc") == F.col("cut_doc"), "left")
