@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -76,6 +77,16 @@ def drop_scratch(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def free_results(spark: SparkSession) -> None:
+    """Have Spark delete the shuffles and checkpoints of DataFrames that are gone.
+
+    Spark does so only when its driver collects garbage, which may take hours.
+    Loops that store a result in every turn call this, so that disks hold one turn's.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
