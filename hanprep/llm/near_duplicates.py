@@ -31,7 +31,7 @@ from hanprep.llm.components import connected_components
 from hanprep.llm.hashing import mix
 from hanprep.llm.vectors import pack_number
 from hanprep.llm.words import text_shingles
-from hanprep.session import materialize, scratch_path
+from hanprep.session import drop_scratch, free_results, materialize, scratch_path
 from hanprep.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -256,6 +256,9 @@ def text_classes(docs: DataFrame) -> DataFrame:
         if last:
             break
         before, turn = left, turn + 1
+        del sorted_in, bands, open_bands, rest, pivots, pairs, linked, merged
+        free_results(docs.sparkSession)
+    drop_scratch(docs.sparkSession, path)
     return firsts.join(classes, "text_key", "left").select(
         "text_key", "first_id", F.coalesce("class_key", "text_key").alias("class_key"))
 
