@@ -13,4 +13,7 @@ Each module holds one operator with a general interface, and a job of
 * ``reply_trees``: reply trees formatted as conversations with a loss mask
 * ``vector_groups``: near-duplicate vectors through an inverted multi-index
 * ``top_vectors``: exact top-k inner products on a bit-sliced index
+* ``licenses``: licences that texts name or quote, found by voting for diagonals
+* ``periodic_runs``: stretches that repeat the same words, found by minimizers
+* ``prefix_trie``: the tree of beginnings that conversations share
 """

@@ -16,7 +16,6 @@ all are ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,7 +32,6 @@ ORDER = 3
 # Texts of each language that the counts are taken from.
 SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]").search
 
 
 def _sequences(texts: Iterable[str], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +131,7 @@ class LanguageModel:
         bits = self.code_lengths(texts)
         best = bits.argmin(axis=1)
         score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-        letters = np.array([bool(_LETTER(t)) for t in texts], bool)
+        letters = np.array([bool(any(map(str.isalpha, t))) for t in texts], bool)
         names = [self.languages[k] if known else UNKNOWN for k, known in zip(best, letters)]
         return names, np.where(letters, score, 0.0)
 

@@ -183,7 +183,7 @@ def test_language_code_length_by_hand():
     model = language.LanguageModel({"x": ["ab"], "y": ["zz"]}, order=0)
     # x has seen a and b once each: a new byte costs an escape of 1 bit and 8 bits.
     assert model.code_lengths(["ab", "aq", ""])[:, 0].tolist() == [4.0, 11.0, 0.0]
-    assert model.predict(["ab", "z", "12", ""])[0] == ["x", "y", "und", "und"]
+    assert model.predict(["ab", "z", "12", "", "½ ² ①"])[0] == ["x", "y", "und", "und", "und"]
 
 
 def test_scores_of_odd_rows(spark):
