@@ -131,7 +131,7 @@ class LanguageModel:
         bits = self.code_lengths(texts)
         best = bits.argmin(axis=1)
         score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-        letters = np.array([bool(any(map(str.isalpha, t))) for t in texts], bool)
+        letters = np.array([any(map(str.isalpha, t)) for t in texts], bool)
         names = [self.languages[k] if known else UNKNOWN for k, known in zip(best, letters)]
         return names, np.where(letters, score, 0.0)
 
