@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hanprep.plans import (
     classifier, companies, crawling, datasets, fact_check, generation_log, questions, resumes, runs, top_up,
 )
-from hanprep.streaming import call_log
+from hanprep.streaming import call_log, listings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "link_profile_freshness": companies.link_profile_freshness,
     "profile_fetch_queue": crawling.profile_fetch_queue,
     "listing_changes": crawling.listing_changes,
+    "company_links_stream": listings.company_links_stream,
     "extract_cards": companies.extract_cards,
     "page_name_sets": companies.page_name_sets,
     "append_listings": companies.append_listings,

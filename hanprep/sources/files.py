@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 BOM = "\ufeff"
+DOCUMENT_NAME = r"^(\d+)\.txt$"
 # Placeholder for a quoted empty CSV field while reading; mapped back to ''.
 _EMPTY_MARK = "\u0001"
 
@@ -158,17 +159,25 @@ def read_json_files(spark: SparkSession, path: str, pattern: str = "*.json") ->
 
 def read_document_pages(spark: SparkSession, folder: str,
                         decoder: Callable[[bytes], list[str]],
-                        name_pattern: str = r"^(\d+)\.txt$") -> DataFrame:
-    """One row per page of every document file in ``folder``.
+                        name_pattern: str = DOCUMENT_NAME) -> DataFrame:
+    """One row per page of every document file in ``folder``; see ``decode_pages``.
+
+    Spark passes over files without a single byte.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return decode_pages(files, decoder, name_pattern)
+
+
+def decode_pages(files: DataFrame, decoder: Callable[[bytes], list[str]],
+                 name_pattern: str = DOCUMENT_NAME) -> DataFrame:
+    """One row per page of document files (``path``, ``content``).
 
     ``decoder`` turns a file's bytes into its ordered page texts.  The file
     name must match ``name_pattern``, whose first group is the numeric
     ``doc_id``; other files are skipped before their content is read.
     Columns: ``doc_id``, ``page_no`` (from 1), ``text`` exactly as decoded.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .load(folder)
-             .withColumn("_name", F.regexp_extract("path", r"([^/]+)$", 1))
+    files = (files.withColumn("_name", F.regexp_extract("path", r"([^/]+)$", 1))
              .filter(F.col("_name").rlike(name_pattern))
              .select(F.regexp_extract("_name", name_pattern, 1).cast("long").alias("doc_id"),
                      "content"))
