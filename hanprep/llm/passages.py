@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from hanprep.llm.chains import best_chains, common_length, matching_runs
 from hanprep.llm.hashing import mix
 from hanprep.llm.words import SHINGLE, shingle_hashes, word_hashes
-from hanprep.session import drop_scratch, materialize, scratch_path
+from hanprep.session import drop_scratch, free_results, materialize, scratch_path
 from hanprep.sources.tables import read_table
 
 SHORTEST = 50
@@ -299,12 +299,14 @@ def find_passages(docs: DataFrame) -> DataFrame:
     chains = materialize(links.mapInArrow(_chains, "doc bigint, other bigint, runs array<bigint>"))
     for path in rest:
         drop_scratch(spark, path)
+    free_results(spark)
 
     wanted = chains.select(F.explode(F.array("doc", "other")).alias("doc")).distinct()
     path = scratch_path(spark, "chained-texts")
     (texts.join(wanted, "doc").dropDuplicates(["doc"])
      .write.option("compression", "zstd").parquet(path))
     known = spark.read.parquet(path)
+    free_results(spark)
     theirs = (chains.join(known.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_id"),
                                        "text"), "other")
               .select("doc", "other_id", "runs", "text")
@@ -318,8 +320,11 @@ def find_passages(docs: DataFrame) -> DataFrame:
              .rowsBetween(Window.unboundedPreceding, -1))
     found = (found.withColumn("reached", F.max("end").over(wider))
              .filter("reached IS NULL OR end > reached"))
-    return (found.join(known.select("doc", "doc_id"), "doc")
-            .select("doc", "doc_id", "other_id", "start", "end", "n_words", "similarity"))
+    passages = materialize(found.join(known.select("doc", "doc_id"), "doc")
+                           .select("doc", "doc_id", "other_id", "start", "end", "n_words", "similarity"))
+    drop_scratch(spark, path)
+    free_results(spark)
+    return passages
 
 
 def _without(text: str | None, spans: list | None) -> str | None:
@@ -339,7 +344,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
 
     Documents of which nothing but white space is left go; all columns stay.
     """
-    cuts = (materialize(find_passages(docs)).groupBy("doc")
+    cuts = (find_passages(docs).groupBy("doc")
             .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
             .withColumnRenamed("doc", "cut_doc"))
 
