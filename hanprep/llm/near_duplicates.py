@@ -281,22 +281,30 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Keep one row of each class of near copies, with all its columns."""
     classes = text_classes(docs)
+    free_results(docs.sparkSession)
     best = (classes.groupBy("class_key")
             .agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).alias("best"))
-            .select(F.col("best.text_key").alias("key"), F.col("best.first_id").alias("id")))
+            .select(F.col("best.text_key").alias("text_key"), F.col("best.first_id").alias("id"),
+                    F.lit(True).alias("stays")))
+    # Texts without a word have no class, and all their rows stay.
+    marks = classes.select("text_key").join(best, "text_key", "left").withColumnRenamed("text_key", "key")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
                        _text_key(docs["text"]).alias("text_key"),
                        docs["doc_id"].cast("long").alias("doc_id"))
-    wordless = rows.join(classes.select("text_key"), "text_key", "left_anti")
-    chosen = rows.join(best, (F.col("text_key") == F.col("key"))
-                       & F.col("doc_id").eqNullSafe(F.col("id")))
+
+    def chosen(some: DataFrame) -> DataFrame:
+        return (some.join(marks, F.col("text_key") == F.col("key"), "left")
+                .filter("key IS NULL OR (stays AND doc_id <=> id)"))
+
     # Rows that repeat both id and text are rare, and only they are compared.
     repeated = materialize(rows.groupBy("text_key", "doc_id").count().filter("count > 1")
+                           .join(classes.select("text_key"), "text_key", "left_semi")
                            .select(F.col("text_key").alias("key2"), F.col("doc_id").alias("id2")))
+    if repeated.isEmpty():
+        return chosen(rows).select("document.*")
     same = (F.col("text_key") == F.col("key2")) & F.col("doc_id").eqNullSafe(F.col("id2"))
-    return (wordless.select("document.*")
-            .unionByName(chosen.join(repeated, same, "left_anti").select("document.*"))
-            .unionByName(chosen.join(repeated, same, "left_semi")
+    return (chosen(rows.join(repeated, same, "left_anti")).select("document.*")
+            .unionByName(chosen(rows.join(repeated, same, "left_semi"))
                          .dropDuplicates(["text_key"]).select("document.*")))
 
 

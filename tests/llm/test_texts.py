@@ -107,6 +107,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.filter("doc_id IS NOT NULL").collect()) == sorted(set(least.values()))
 
 
+def test_repeated_rows_of_a_class_leave_one(spark):
+    text = " ".join(words(40, 60))
+    rows = [(2, text, "s"), (2, text, "s"), (3, text, "s"), (4, "...", "s"), (4, "...", "s"),
+            (5, None, "s"), (5, None, "s"), (None, " ".join(words(41, 60)), "s")]
+    for part, ids in ((rows, [2, 4, 4, 5, 5]), (rows[1:4], [2, 4])):
+        kept = near_duplicates.keep_one_of_each(documents(spark, part)).collect()
+        assert sorted(r.doc_id for r in kept if r.doc_id is not None) == ids
+
+
 def test_passages_are_found_and_cut(spark):
     passage = words(50, 80)
     changed = [*passage[:40], "other", *passage[41:]]
