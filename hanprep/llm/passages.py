@@ -281,6 +281,7 @@ def find_passages(docs: DataFrame) -> DataFrame:
     ``similarity``.
     """
     spark = docs.sparkSession
+    free_results(spark)  # what earlier work left behind would take room beside the seeds
     texts = docs.filter(F.col("text").isNotNull()).select(
         _document_key(F.col("doc_id"), F.col("text")).alias("doc"),
         F.col("doc_id").cast("long").alias("doc_id"), "text")
