@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hanprep.plans import (
-    classifier, companies, crawling, datasets, fact_check, generation_log, questions, resumes, runs, top_up,
+    catalogue, classifier, companies, crawling, datasets, fact_check, generation_log, length_limits, questions,
+    resumes, runs, top_up,
 )
 from hanprep.streaming import call_log, listings
 
@@ -27,6 +28,7 @@ JOBS: dict[str, Job] = {
     "question_success_rates": generation_log.question_success_rates,
     "v1_round_histogram": generation_log.v1_round_histogram,
     "answer_length_by_level": generation_log.answer_length_by_level,
+    "length_limit_check": length_limits.length_limit_check,
     "failure_previews": generation_log.failure_previews,
     "question_failure_top": generation_log.question_failure_top,
     "call_log_compaction": generation_log.call_log_compaction,
@@ -80,6 +82,7 @@ JOBS: dict[str, Job] = {
     "profile_field_coverage": companies.profile_field_coverage,
     "profile_history": companies.profile_history,
     "company_details": companies.company_details,
+    "company_catalogue": catalogue.company_catalogue,
     "salary_figures": companies.salary_figures,
     # résumés
     "resume_page_gaps": resumes.resume_page_gaps,

@@ -164,11 +164,11 @@ def link_list(cards: DataFrame, keep_repeat: bool = True) -> DataFrame:
     return kept_links(cut_pagination(cards, keep_repeat))
 
 
-def kept_links(marked: DataFrame) -> DataFrame:
-    """The cards of pages that ``cut_pagination`` marked as kept."""
+def kept_links(marked: DataFrame, *more: str) -> DataFrame:
+    """The cards of pages that ``cut_pagination`` marked as kept, with ``more`` columns of their page."""
     return marked.filter("kept").select(
-        "crawl_id", "page_seq", F.posexplode("cards").alias("pos", "card")).select(
-        "crawl_id", "page_seq", (F.col("pos") + 1).cast("int").alias("card_no"),
+        "crawl_id", "page_seq", *more, F.posexplode("cards").alias("pos", "card")).select(
+        "crawl_id", "page_seq", *more, (F.col("pos") + 1).cast("int").alias("card_no"),
         F.col("card.name").alias("name"), F.col("card.url").alias("url"))
 
 
