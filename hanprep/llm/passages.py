@@ -308,11 +308,14 @@ def find_passages(docs: DataFrame) -> DataFrame:
      .write.option("compression", "zstd").parquet(path))
     known = spark.read.parquet(path)
     free_results(spark)
-    theirs = (chains.join(known.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_id"),
-                                       "text"), "other")
-              .select("doc", "other_id", "runs", "text")
-              .mapInArrow(_other_words, "doc bigint, other_id bigint, runs array<bigint>, "
-                                        "first bigint, words binary"))
+    # Stored, so that the texts of one side are off the disks before those of the other are sent.
+    words_path = scratch_path(spark, "other-words")
+    theirs = _stored(
+        chains.join(known.select(F.col("doc").alias("other"), F.col("doc_id").alias("other_id"), "text"), "other")
+        .select("doc", "other_id", "runs", "text")
+        .mapInArrow(_other_words, "doc bigint, other_id bigint, runs array<bigint>, "
+                                  "first bigint, words binary"), words_path)
+    free_results(spark)
     found = (theirs.join(known.select("doc", "text"), "doc")
              .mapInArrow(_passages, "doc bigint, other_id bigint, start bigint, end bigint, "
                                     "n_words bigint, similarity double"))
@@ -323,7 +326,8 @@ def find_passages(docs: DataFrame) -> DataFrame:
              .filter("reached IS NULL OR end > reached"))
     passages = materialize(found.join(known.select("doc", "doc_id"), "doc")
                            .select("doc", "doc_id", "other_id", "start", "end", "n_words", "similarity"))
-    drop_scratch(spark, path)
+    for done in (path, words_path):
+        drop_scratch(spark, done)
     free_results(spark)
     return passages
 
