@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hanprep.llm.vectors import matrix, pack_number, usable
-from hanprep.session import materialize
 from hanprep.sources.tables import read_table
 
 BLOCK_ROWS = 16_384
-QUERIES_PER_PACK = 32
+SHARE_ROWS = 16 * BLOCK_ROWS  # the most that one task keeps in memory, as bitmaps
 
 
 class BitSlices:
@@ -109,19 +108,33 @@ def _add(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return digit, np.concatenate(carried)
 
 
+def _best(asked: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Positions of the ``count`` best finds of every query."""
+    order = np.lexsort((ids, -scores, asked))
+    queries = asked[order]
+    return order[np.arange(len(order)) - np.searchsorted(queries, queries) < count]
+
+
 def _searching(count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Answer the queries of a share from its rows, which come before them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, block = None, None
+        blocks, loose, n_loose = [], [], 0
         for batch in batches:
-            for number, rows, queries in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                if number != last:  # a block's queries come together
-                    fields = rows.values
-                    last, block = number, BitSlices(fields.field(0).to_numpy(), matrix(fields.field(1), np.int64))
-                asked = queries.values
-                for query, vector in zip(asked.field(0).to_pylist(), matrix(asked.field(1), np.int64)):
-                    ids, scores = block.top(vector, count, query)
-                    yield pa.record_batch([pa.array(np.full(len(ids), query)), pa.array(ids), pa.array(scores)],
-                                          names=["query_id", "vec_id", "score"])
+            ids, vectors = batch.column("vec_id").to_numpy(), matrix(batch.column("values"), np.int64)
+            n_rows = batch.column("asks").false_count
+            if n_rows:
+                loose.append((ids[:n_rows], vectors[:n_rows]))
+                n_loose += n_rows
+            if loose and (n_loose >= BLOCK_ROWS or n_rows < len(ids)):
+                blocks.append(BitSlices(*(np.concatenate(part) for part in zip(*loose))))
+                loose, n_loose = [], 0
+            found = [(np.full(len(best), query), best, scores) for block in blocks
+                     for query, vector in zip(ids[n_rows:].tolist(), vectors[n_rows:])
+                     for best, scores in [block.top(vector, count, query)]]
+            if found:
+                columns = [np.concatenate(part) for part in zip(*found)]
+                kept = _best(*columns, count)
+                yield pa.record_batch([pa.array(c[kept]) for c in columns], names=["query_id", "vec_id", "score"])
     return run
 
 
@@ -137,14 +150,16 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, count: int = 10,
     asked = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).select(
         "vec_id", whole.alias("values"))
     n_rows, n_asked = rows.count(), asked.count()
-    blocks = -(-n_rows // BLOCK_ROWS)
-    stored = (rows.groupBy(pack_number(F.xxhash64("vec_id", "values"), F.lit(n_rows), BLOCK_ROWS).alias("block"))
-              .agg(F.collect_list(F.struct("vec_id", "values")).alias("rows")))
-    # Every pack of queries goes to every block of rows.
-    packs = (asked.groupBy(pack_number(F.col("vec_id"), F.lit(n_asked), QUERIES_PER_PACK).alias("pack"))
-             .agg(F.collect_list(F.struct("vec_id", "values")).alias("queries"))
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1))).cast("array<bigint>"))))
-    found = (materialize(stored).join(packs, "block").select("block", "rows", "queries")
+    # Every query goes to every share of the rows.  Shares as large as the number of
+    # queries keep all those copies about as small as the table itself.
+    size = min(max(BLOCK_ROWS, n_asked), SHARE_ROWS)
+    shares = max(1, -(-n_rows // size))
+    stored = rows.select(pack_number(F.xxhash64("vec_id", "values"), F.lit(n_rows), size).cast("int").alias("share"),
+                         F.lit(False).alias("asks"), "vec_id", "values")
+    copies = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+                          F.lit(True).alias("asks"), "vec_id", "values")
+    found = (stored.unionByName(copies).repartitionById(shares, "share").sortWithinPartitions("asks")
+             .select("asks", "vec_id", "values")
              .mapInArrow(_searching(count), "query_id bigint, vec_id bigint, score bigint"))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from hanprep.llm import reply_trees, top_vectors, vector_groups
 from hanprep.llm.vectors import usable
@@ -56,6 +58,22 @@ def test_top_vectors_against_all_products(spark):
         assert [(-r.score, r.vec_id) for r in mine] == best
 
 
+def test_many_queries_share_one_copy_of_the_rows(spark, monkeypatch):
+    def received(_):
+        def run(batches):
+            for k, batch in enumerate(batches):
+                yield pa.record_batch([pa.array([TaskContext.get().partitionId() * 1000 + k]),
+                                       pa.array([batch.nbytes]), pa.array([0])],
+                                      names=["query_id", "vec_id", "score"])
+        return run
+    monkeypatch.setattr(top_vectors, "_searching", received)
+    values = np.random.default_rng(2).normal(size=(2000, 16)).tolist()
+    table = spark.createDataFrame([(i, v, 0, "x") for i, v in enumerate(values)], VECTORS)
+    sent = top_vectors.top_inner_products(table, table).groupBy().sum("vec_id").first()[0]
+    whole = 2000 * 17 * 8  # bytes of all ids and values
+    assert whole <= sent < 3 * whole
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], VECTORS)
     assert vector_groups.vector_classes(none).count() == 0
