@@ -5,7 +5,7 @@ temperature, max_tokens) -> str``.  It signals a rate limit by raising
 ``RateLimitError`` and a refused (blocked) prompt by raising ``BlockedError``;
 any other exception counts as a failed call.  Only rate limits are retried.
 
-``generate`` runs the backend inside ``mapInPandas``: Spark spreads rows over
+``generate`` runs the backend inside ``mapInArrow``: Spark spreads rows over
 tasks, each task calls the backend for the rows of its partition, and the
 result is checkpointed straight away.  Model calls are costly and not
 deterministic, so nothing downstream may recompute them: without the
@@ -17,11 +17,12 @@ model again.  Task retries can still repeat calls of a failed task
 from __future__ import annotations
 
 import hashlib
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -140,43 +141,39 @@ def generate(df: DataFrame, prompt: str | Column, backend, *,
     """
     settings = settings or GenerationSettings()
     text_col, status_col, calls_col = output
-    staged = (df.withColumn("_prompt", _lit_or_col(prompt, "string"))
-                .withColumn("_sample", _lit_or_col(sample_idx, "int"))
-                .withColumn("_attempt", _lit_or_col(attempt, "int"))
-                .withColumn("_temperature", F.coalesce(
-                    _lit_or_col(temperature, "double"),
-                    F.lit(settings.temperature).cast("double"))))
+    named = isinstance(prompt, str) and prompt in df.columns  # then it needn't be sent twice
+    staged = df if named else df.withColumn("_prompt", _lit_or_col(prompt, "string"))
+    prompt_at = df.columns.index(prompt) if named else len(df.columns)
+    staged = (staged.withColumn("_sample", _lit_or_col(sample_idx, "int"))
+              .withColumn("_attempt", _lit_or_col(attempt, "int"))
+              .withColumn("_temperature", F.coalesce(
+                  _lit_or_col(temperature, "double"),
+                  F.lit(settings.temperature).cast("double"))))
     # calls dominate the cost: balance rows over every task slot of the cluster
     staged = staged.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
-    base_fields = [f for f in staged.schema.fields]
-    schema = StructType(base_fields + [StructField(text_col, StringType(), True),
-                                       StructField(status_col, StringType(), True),
-                                       StructField(calls_col, IntegerType(), True)])
+    kept = len(df.columns)
+    schema = StructType(df.schema.fields + [StructField(text_col, StringType(), True),
+                                            StructField(status_col, StringType(), True),
+                                            StructField(calls_col, IntegerType(), True)])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, statuses, counts = [], [], []
-            for p, s, a, t in zip(batch["_prompt"], batch["_sample"], batch["_attempt"],
-                                  batch["_temperature"]):
-                if p is None or (isinstance(p, float) and pd.isna(p)):
-                    texts.append(None)
-                    statuses.append("no_prompt")
-                    counts.append(0)
-                    continue
-                temp = None if t is None or pd.isna(t) else float(t)
-                text, status, calls = call_with_retry(
-                    backend, p, settings, raw, sample_idx=int(s), attempt=int(a),
-                    temperature=temp, max_tokens=settings.max_tokens)
+            for p, s, a, t in zip(batch.column(prompt_at), *batch.columns[-3:]):  # one text at a time
+                text, status, calls = None, "no_prompt", 0
+                if p.is_valid:
+                    temp = t.as_py()
+                    text, status, calls = call_with_retry(
+                        backend, p.as_py(), settings, raw, sample_idx=int(s.as_py()), attempt=int(a.as_py()),
+                        temperature=None if temp is None or math.isnan(temp) else temp,
+                        max_tokens=settings.max_tokens)
                 texts.append(text)
                 statuses.append(status)
                 counts.append(calls)
-            out = batch.copy()
-            out[text_col] = texts
-            out[status_col] = statuses
-            out[calls_col] = pd.array(counts, dtype="Int32")
-            yield out
+            made = [pa.array(texts, pa.string()), pa.array(statuses, pa.string()), pa.array(counts, pa.int32())]
+            yield pa.RecordBatch.from_arrays(batch.columns[:kept] + made, names=schema.names)
 
-    result = staged.mapInPandas(run, schema).drop("_prompt", "_sample", "_attempt", "_temperature")
+    result = staged.mapInArrow(run, schema)
     return materialize(result) if store else result
 
 

@@ -43,6 +43,19 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def sent_characters(spark, monkeypatch):
+    """Counts the characters of all text columns that each Python stage gets."""
+    sent, kind = [], type(spark.range(0))
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(kind, name, lambda rows, *args, _real=getattr(kind, name):
+                            sent.append(rows) or _real(rows, *args))
+
+    def count() -> list[int]:
+        return [sum(len(v) for row in rows.collect() for v in row if isinstance(v, str)) for rows in sent]
+    return count
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")
