@@ -108,3 +108,9 @@ def test_fill_stops_at_max_rounds(spark):
                                  "qid long, question string")
     got = {(r.qid, r.sample_idx): r.round for r in fill(bank, backend, n=2, max_rounds=3).collect()}
     assert got == {(2, 0): 2, (2, 1): 2, (3, 0): 0, (3, 1): 0}
+
+
+def test_prompts_are_sent_once(spark, sent_characters):
+    rows = spark.range(3).selectExpr("id", "repeat('x', 1000) AS prompt")
+    assert generate(rows, "prompt", HashBackend(), attempt=1).count() == 3
+    assert sent_characters() == [3000]
