@@ -2,14 +2,16 @@
 
 import json
 import os
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hanprep.plans import datasets
 from hanprep.sources.editions import publish_json_files, published_folder, read_published_files
-from hanprep.sources.files import BOM, read_csv_strings, write_csv, write_json_array
+from hanprep.sources.files import BOM, array_lines, read_csv_strings, write_csv, write_json_array
 from tests.conftest import rows_of
 
 
@@ -171,6 +173,20 @@ def test_json_array_is_the_same_from_several_files(spark, tmp_path):
         assert files > 2 or n < 500
 
 
+def test_json_array_is_made_a_few_records_at_a_time():
+    n = 5000
+    batch = pa.RecordBatch.from_pydict({"text": ["글" * 1000] * n, "n": [None, *range(1, n)], "_last": [False] * n})
+    tracemalloc.start()
+    made = 0
+    for lines in array_lines(iter([batch]), ["text", "n"], indent=2):
+        made += lines.num_rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert made == n and peak < batch.nbytes / 4
+    assert lines["value"][-1].as_py() == json.dumps([{"text": "글" * 1000, "n": n - 1}], ensure_ascii=False,
+                                                    indent=2)[2:-2] + ","
+
+
 def test_readers_see_whole_editions_only(spark, tmp_path):
     # made-up dataset rows
     rows = spark.range(1, 451).selectExpr("int(id) AS seq", "int((id - 1) div 200) + 1 AS batch_no", "1 AS level",
